@@ -1,0 +1,18 @@
+"""DuckDB SQL stating what a query returns, keyed by query name, read from the .sql files here.
+
+The SQL is written for the default run (as_of 2025-12-31 23:59:59 UTC, 7-day lookback)
+and reads the input tables as views named after them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def _load() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+
+
+ORACLE_SQL = _load()
