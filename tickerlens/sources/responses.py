@@ -22,7 +22,7 @@ def body_checks(body: str = "body") -> dict:
     length = F.json_array_length(F.col(body))
     parsed = F.from_json(F.col(body), REPLY_BODY)
     is_array = length.isNotNull()
-    objects = is_array & parsed.isNotNull()
+    objects = is_array & parsed.isNotNull() & F.forall(parsed, lambda e: e.isNotNull())
     return {"length": length, "parsed": parsed, "is_array": is_array, "objects": objects}
 
 
