@@ -39,6 +39,15 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """Folders the statement comparisons run on: a scale factor and the odd-rows copy."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are not present")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")

@@ -19,12 +19,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_stage_matches_sql(spark, sf001, name, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
+def test_stage_matches_sql(spark, tables, name, job, sql):
+    assert_same_rows(job(spark, tables), tables, sql)
 
 
-def test_signals_match_sql(spark, sf001):
-    assert_same_rows(stages.portfolio_signals(spark, sf001), sf001, stages_sql.PORTFOLIO_SIGNALS_SQL)
+def test_signals_match_sql(spark, tables):
+    assert_same_rows(stages.portfolio_signals(spark, tables), tables, stages_sql.PORTFOLIO_SIGNALS_SQL)
 
 
 def test_refresh_returns_signals(spark, sf001, tmp_dir):
