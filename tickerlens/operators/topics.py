@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,3 +108,51 @@ class KeywordTopicScorer:
 
 def ticker_topics(digest: DataFrame, scorer: KeywordTopicScorer) -> DataFrame:
     return scorer.top_two(digest.select("Ticker", "Ticker_News_Text"), "Ticker_News_Text").drop("Ticker_News_Text")
+
+
+_TOPIC_MODEL_CACHE: dict = {}
+
+
+@dataclass(frozen=True)
+class ModelTopicScorer:
+    """Scores digests against the topic labels with a model loaded once per Python worker.
+
+    ``loader`` returns a callable taking a list of texts and the label list and
+    returning, per text, one score per label in label order (independent scores,
+    as a multi-label zero-shot entailment classifier gives). Texts are cut to
+    ``text_chars`` characters on the JVM side before they are sent.
+    """
+
+    loader: object
+    labels: tuple[tuple[int, str], ...]
+    name: str
+    text_chars: int = TOPIC_TEXT_CHARS
+    batch_size: int = 8
+
+    def ranked(self, text: Column) -> Column:
+        loader, name, batch_size = self.loader, self.name, self.batch_size
+        label_names = [label for _, label in self.labels]
+
+        @F.pandas_udf("array<double>")
+        def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            model = _TOPIC_MODEL_CACHE.get(name)
+            if model is None:
+                model = _TOPIC_MODEL_CACHE[name] = loader()
+            for texts in batches:
+                values = texts.fillna("").tolist()
+                out = []
+                for start in range(0, len(values), batch_size):
+                    out.extend(list(map(float, s)) for s in model(values[start : start + batch_size], label_names))
+                yield pd.Series(out)
+
+        scores = score(F.substring(F.coalesce(text, F.lit("")), 1, self.text_chars))
+        entries = [
+            F.struct(
+                F.get(scores, i).alias("score"), F.lit(-pos).alias("neg_pos"), F.lit(label).alias("label")
+            )
+            for i, (pos, label) in enumerate(self.labels)
+        ]
+        return F.sort_array(F.array(*entries), asc=False)
+
+    def top_two(self, df: DataFrame, text_col: str) -> DataFrame:
+        return KeywordTopicScorer.top_two(self, df, text_col)
