@@ -29,10 +29,18 @@ def lookback(feed: DataFrame, as_of: str | _dt.datetime | None = None, days: int
 
 
 def raw_columns(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The nine raw columns: publication time as a UTC timestamp, the rest as landed."""
+    """The nine raw columns: publication time as a UTC timestamp, the rest as landed.
+
+    A payload column the frame does not carry (see ``build_raw``'s ``payload``)
+    becomes a typed null, so downstream code keeps one shape.
+    """
+
+    def col(c: str):
+        return F.col(c) if c in df.columns else F.lit(None).cast("string")
+
     return df.select(
         F.timestamp_seconds(F.col("datetime")).alias("datetime"),
-        *[F.col(c) for c in RAW_PAYLOAD[1:]],
+        *[col(c).alias(c) for c in RAW_PAYLOAD[1:]],
         F.col("id"),
         *[F.col(c) for c in extra],
     )
@@ -43,15 +51,21 @@ def build_raw(
     as_of: str | _dt.datetime | None = None,
     days: int | None = DEFAULT_DAYS,
     keys: tuple[str, ...] = ("id",),
+    payload: tuple[str, ...] = RAW_PAYLOAD,
 ) -> DataFrame:
     """Raw article table: one row per ``keys`` within the lookback, first in fetch order.
 
     With the default key an article returned for several tickers counts only for
     the ticker fetched first (lowest watch-list position on the earliest run).
+    ``payload`` limits the carried columns for reports that need only some of
+    them: the winner depends on the fetch order alone, and Spark cannot prune
+    fields inside the aggregated struct, so leaving out the long summary here is
+    what keeps it out of the scan.
     """
-    rows = lookback(feed.select("id", *RAW_PAYLOAD, *FETCH_ORDER), as_of, days)
+    payload = tuple(c for c in RAW_PAYLOAD if c in payload or c == "datetime")
+    rows = lookback(feed.select("id", *payload, *FETCH_ORDER), as_of, days)
     order = [c for c in FETCH_ORDER if c not in keys]
-    first = first_per_key(rows, list(keys), order, keep=list(RAW_PAYLOAD))
+    first = first_per_key(rows, list(keys), order, keep=list(payload))
     extra = tuple(c for c in keys if c != "id")
     return raw_columns(first, extra)
 

@@ -20,7 +20,7 @@ def dedup_report(spark: SparkSession, data_dir: str, as_of=None, days: int | Non
 
 def ticker_coverage(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Per ticker value exactly as landed: article count and publication range, largest first."""
-    raw = news_raw(spark, data_dir, as_of, days)
+    raw = news_raw(spark, data_dir, as_of, days, payload=("datetime", "Ticker"))
     return (
         raw.groupBy("Ticker")
         .agg(
@@ -34,13 +34,13 @@ def ticker_coverage(spark: SparkSession, data_dir: str, as_of=None, days: int |
 
 def distinct_tickers(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Number of distinct non-null ticker values in the raw table, as landed."""
-    raw = news_raw(spark, data_dir, as_of, days)
+    raw = news_raw(spark, data_dir, as_of, days, payload=("Ticker",))
     return raw.agg(F.count_distinct("Ticker").alias("Ticker_Count"))
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Rows, distinct non-null ids and their difference in the raw table (a null id counts as a duplicate)."""
-    raw = news_raw(spark, data_dir, as_of, days)
+    raw = news_raw(spark, data_dir, as_of, days, payload=())
     return raw.agg(
         F.count(F.lit(1)).alias("Total_Rows"), F.count_distinct("id").alias("Unique_Article_IDs")
     ).select("Total_Rows", "Unique_Article_IDs", (F.col("Total_Rows") - F.col("Unique_Article_IDs")).alias("Duplicate_Rows"))
@@ -71,7 +71,7 @@ def column_profile(spark: SparkSession, data_dir: str, as_of=None, days: int | N
 
 def clean_profile(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Rows, distinct articles and tickers, and time range of the clean table."""
-    clean = news_clean(spark, data_dir, as_of, days)
+    clean = news_clean(spark, data_dir, as_of, days, with_summary=False)
     return clean.agg(
         F.count(F.lit(1)).alias("Total_Rows"),
         F.count_distinct("Article_ID").alias("Unique_Articles"),
@@ -83,7 +83,7 @@ def clean_profile(spark: SparkSession, data_dir: str, as_of=None, days: int | No
 
 def missing_value_audit(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Clean rows missing an essential field; blank ticker and headline count as missing."""
-    clean = news_clean(spark, data_dir, as_of, days)
+    clean = news_clean(spark, data_dir, as_of, days, with_summary=False)
 
     def flag(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -105,7 +105,7 @@ def ticker_article_share(spark: SparkSession, data_dir: str, as_of=None, days: i
     The total is a window over the already aggregated rows (one per ticker), so
     only that small table moves to a single partition.
     """
-    per = news_clean(spark, data_dir, as_of, days).groupBy("Ticker").agg(F.count(F.lit(1)).alias("Article_Count"))
+    per = news_clean(spark, data_dir, as_of, days, with_summary=False).groupBy("Ticker").agg(F.count(F.lit(1)).alias("Article_Count"))
     total = F.sum("Article_Count").over(Window.partitionBy())
     return per.select(
         "Ticker",
@@ -136,7 +136,7 @@ def duplicate_story_clusters(
     spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS
 ) -> DataFrame:
     """The same story under several article ids, grouped on the normalised headline."""
-    clean = news_clean(spark, data_dir, as_of, days).withColumn("Headline_Key", headline_key("Headline"))
+    clean = news_clean(spark, data_dir, as_of, days, with_summary=False).withColumn("Headline_Key", headline_key("Headline"))
     return (
         clean.where(F.col("Headline_Key") != "")
         .groupBy("Headline_Key")
@@ -152,7 +152,7 @@ def duplicate_story_clusters(
 
 def url_reuse_audit(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Article links shared by several article ids."""
-    clean = news_clean(spark, data_dir, as_of, days)
+    clean = news_clean(spark, data_dir, as_of, days, with_summary=False)
     return (
         clean.where(F.col("Article_URL").isNotNull() & (F.col("Article_URL") != ""))
         .groupBy("Article_URL")
@@ -192,7 +192,7 @@ def watchlist_news_coverage(
 ) -> DataFrame:
     """Every watchlist ticker with its clean article count and newest article; flags tickers without news."""
     per = (
-        news_clean(spark, data_dir, as_of, days)
+        news_clean(spark, data_dir, as_of, days, with_summary=False)
         .groupBy("Ticker")
         .agg(F.count(F.lit(1)).alias("n"), F.max("Published_At").alias("Latest_Article_At"))
     )

@@ -102,7 +102,7 @@ def news_volume_spikes(
     Baseline sums use integers (counts and squared counts), so the mean and
     deviation are exact up to the final square root.
     """
-    clean = news_clean(spark, data_dir, days=None)
+    clean = news_clean(spark, data_dir, days=None, with_summary=False)
     daily = clean.groupBy("Ticker", F.col("Published_Date").alias("d")).agg(F.count(F.lit(1)).alias("c"))
     spread = daily.select(
         "Ticker", F.explode(F.sequence(F.date_add("d", 1), F.date_add("d", baseline_days))).alias("d"), "c"

@@ -83,12 +83,12 @@ def ticker_metrics(spark: SparkSession, data_dir: str, as_of=None, days: int | N
 
 def ticker_headline_digest(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Each ticker's 20 newest headlines, newest first, joined by ' | ' (not cut)."""
-    return headline_digest(news_clean(spark, data_dir, as_of, days))
+    return headline_digest(news_clean(spark, data_dir, as_of, days, with_summary=False))
 
 
 def ticker_topics(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Two leading keyword topics of each ticker's headline digest."""
-    digest = headline_digest(news_clean(spark, data_dir, as_of, days))
+    digest = headline_digest(news_clean(spark, data_dir, as_of, days, with_summary=False))
     return topics_of(digest, topic_scorer(spark, data_dir))
 
 
@@ -295,27 +295,20 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("*", (agree / F.sum("Articles").over(everyone)).alias("Accuracy"))
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
-    """Row count of every stage table for one run, plus the owned signal rows.
+def stage_row_counts(
+    spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS, store_dir: str | None = None
+) -> DataFrame:
+    """Row count of every stage table after a refresh, plus the owned signal rows, for the run log.
 
-    The counts form one plan, so Spark reuses the shared upstream exchanges
-    instead of recomputing each stage from scratch.
+    The refresh stores each stage and counts its rows while writing it, so no
+    stage is computed twice; loaded positions are counted from their own plan.
     """
-    signals = portfolio_signals(spark, data_dir, as_of, days)
-    parts = [
-        ("news_raw", news_raw(spark, data_dir, as_of, days)),
-        ("news_clean", news_clean(spark, data_dir, as_of, days)),
-        ("news_sentiment", news_sentiment(spark, data_dir, as_of, days)),
-        ("ticker_intelligence", ticker_intelligence(spark, data_dir, as_of, days)),
-        ("positions_load", positions_load(spark, data_dir)),
-        ("portfolio_signals", signals),
-        ("owned_signals", signals.where(F.col("Currently_Owned") == "Yes")),
-    ]
-    frames = [df.agg(F.count(F.lit(1)).alias("Row_Count")).select(F.lit(name).alias("Stage"), "Row_Count") for name, df in parts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    from tickerlens.plans.stages import run_refresh
+
+    counts = run_refresh(spark, data_dir, as_of, days, store_dir)
+    counts["positions_load"] = positions_load(spark, data_dir).count()
+    order = ["news_raw", "news_clean", "news_sentiment", "ticker_intelligence", "positions_load", "portfolio_signals", "owned_signals"]
+    return spark.createDataFrame([(name, int(counts[name])) for name in order], "Stage string, Row_Count bigint")
 
 
 def label_shares(n_col: str = "Articles") -> list:

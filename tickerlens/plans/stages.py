@@ -36,9 +36,16 @@ def topic_scorer(spark: SparkSession, data_dir: str) -> KeywordTopicScorer:
     return KeywordTopicScorer.from_table(read_table(spark, data_dir, "topic_keywords"))
 
 
-def news_raw(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
-    """Stage 1: one row per article id within the lookback, the first fetched."""
-    return build_raw(read_table(spark, data_dir, "news_feed"), as_of, days)
+def news_raw(
+    spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS, payload: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Stage 1: one row per article id within the lookback, the first fetched.
+
+    ``payload`` restricts the carried landed columns (others read null) for
+    reports that do not need them all.
+    """
+    feed = read_table(spark, data_dir, "news_feed")
+    return build_raw(feed, as_of, days) if payload is None else build_raw(feed, as_of, days, payload=payload)
 
 
 def news_raw_per_ticker(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
@@ -46,9 +53,20 @@ def news_raw_per_ticker(spark: SparkSession, data_dir: str, as_of=None, days: in
     return build_raw(read_table(spark, data_dir, "news_feed"), as_of, days, keys=("id", "Watch_Pos"))
 
 
-def news_clean(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
-    """Stage 2: normalised, filtered and renamed raw articles."""
-    return build_clean(news_raw(spark, data_dir, as_of, days), as_of)
+# Landed columns every clean row needs: the required fields and the clean columns without the summary.
+CLEAN_WITHOUT_SUMMARY = ("datetime", "Ticker", "headline", "source", "url", "image", "category")
+
+
+def news_clean(
+    spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS, with_summary: bool = True
+) -> DataFrame:
+    """Stage 2: normalised, filtered and renamed raw articles.
+
+    ``with_summary=False`` leaves Summary null and keeps the summary column out of
+    the scan, for reports that never read it.
+    """
+    payload = None if with_summary else CLEAN_WITHOUT_SUMMARY
+    return build_clean(news_raw(spark, data_dir, as_of, days, payload), as_of)
 
 
 def news_sentiment(
