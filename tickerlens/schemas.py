@@ -113,3 +113,29 @@ STAGE_SCHEMAS = {
 
 def names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
+
+# Input tables, as landed or exported. Reading with these skips footer-based schema
+# inference and fixes the types every job relies on.
+INPUTS = {
+    "watchlist": _schema(
+        "Ticker string, Watch_Pos bigint, company_name string, sector string, exchange string, added_on date"
+    ),
+    "news_feed": FEED,
+    "news_responses": _schema(
+        "call_id bigint, Ticker string, date_from date, date_to date, requested_at timestamp, status int, body string"
+    ),
+    "positions": _schema(
+        "line_id bigint, account_id bigint, Ticker string, Current_Shares string, Average_Cost string, "
+        "Current_Price string, Market_Value string, Remaining_Cost_Basis string, Unrealized_Profit string, "
+        "Unrealized_Return_Pct string, as_of_date date"
+    ),
+    "price_quotes": _schema(
+        "quote_id bigint, Ticker string, quoted_at timestamp, received_at timestamp, Quote_Price double, "
+        "Previous_Close double"
+    ),
+    "sentiment_lexicon": _schema("term string, polarity string, added_on date"),
+    "topic_keywords": _schema("label_pos int, label string, keyword string"),
+    "article_labels": _schema(
+        "label_id bigint, id bigint, annotator_id bigint, sentiment string, labeled_at timestamp"
+    ),
+}

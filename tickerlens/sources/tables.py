@@ -26,8 +26,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` stored as Parquet under ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read input table ``name`` stored as Parquet under ``data_dir``, with its declared schema."""
+    from tickerlens.schemas import INPUTS
+
+    reader = spark.read
+    if name in INPUTS:
+        reader = reader.schema(INPUTS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 class SchemaMismatch(ValueError):
