@@ -63,3 +63,10 @@ SELECT call_id, Ticker, Item_Pos, """
     + ", ".join(_field(n, k) for n, k in _FIELDS)
     + "\nFROM elements"
 )
+
+RESPONSE_QUARANTINE_SQL = f"""WITH {_CLASSIFY}
+SELECT call_id, status,
+       CASE WHEN status <> 200 THEN 'status ' || CAST(status AS VARCHAR)
+            WHEN body IS NULL THEN 'null body'
+            ELSE 'body is not a JSON array of objects' END AS reason
+FROM classified WHERE status <> 200 OR body IS NULL OR NOT objects"""
