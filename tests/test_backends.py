@@ -3,7 +3,7 @@
 import re
 
 from tickerlens.operators.scoring import LexiconScorer, ModelScorer, apply_scores, score_articles
-from tickerlens.operators.topics import KeywordTopicScorer, ModelTopicScorer, ticker_topics
+from tickerlens.operators.topics import ModelTopicScorer, ticker_topics
 
 
 def lexicon_model_loader(positive, negative):
@@ -84,3 +84,18 @@ def test_prediction_labels_are_case_insensitive(spark):
     scored = apply_scores(ModelScorer(load, name="fixed").score_frame(rows, "t")).first()
     assert scored.Sentiment == "positive"
     assert scored.Confidence == 0.5 and scored.Neutral_Score == 0.0 and scored.Sentiment_Score == 0.0
+
+
+def test_tabled_lexicon_matches_compiled(spark, sf001):
+    from tickerlens.plans import stages
+    from tickerlens.sources.tables import read_table
+
+    clean = stages.news_clean(spark, sf001, days=None)
+    lexicon = read_table(spark, sf001, "sentiment_lexicon")
+    compiled = LexiconScorer.from_table(lexicon)
+    tabled = LexiconScorer.from_table(lexicon, max_terms=5)
+    assert compiled.terms is None and tabled.terms is not None
+    key = lambda r: r.Article_ID
+    a = sorted(score_articles(clean, compiled).collect(), key=key)
+    b = sorted(score_articles(clean, tabled).collect(), key=key)
+    assert a == b

@@ -12,7 +12,6 @@ from tickerlens.operators.intelligence import build_intelligence
 from tickerlens.operators.scoring import LexiconScorer, score_articles
 from tickerlens.operators.topics import KeywordTopicScorer
 from tickerlens.plans import incremental
-from tickerlens.sources.tables import read_table
 from tickerlens.streaming import feed as feed_stream
 from tickerlens.streaming import quotes as quote_stream
 

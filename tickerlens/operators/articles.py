@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens import schemas
 from tickerlens.config import DEFAULT_DAYS, FETCH_ORDER, parse_as_of, window_bounds
 from tickerlens.functions.text import normalize_text, normalize_ticker
 from tickerlens.operators.dedup import first_per_key

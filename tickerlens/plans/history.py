@@ -18,7 +18,6 @@ from tickerlens.config import FETCH_ORDER, parse_as_of, parse_date
 from tickerlens.functions.numeric import exact_mean, fixed_point, mean_from_fixed, share_pct
 from tickerlens.functions.rules import ticker_risk, ticker_signal
 from tickerlens.functions.text import normalize_text, normalize_ticker, sentiment_text
-from tickerlens.operators.articles import utc_date_parts
 from tickerlens.operators.dedup import first_per_key
 from tickerlens.operators.scoring import apply_scores
 from tickerlens.plans.stages import news_clean, news_sentiment, sentiment_scorer

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens import schemas
-from tickerlens.config import DEFAULT_DAYS, FETCH_ORDER, parse_as_of
-from tickerlens.operators.articles import RAW_PAYLOAD, build_clean, raw_columns
+from tickerlens.config import DEFAULT_DAYS, FETCH_ORDER
+from tickerlens.operators.articles import RAW_PAYLOAD, raw_columns
 from tickerlens.operators.dedup import first_per_key
 from tickerlens.operators.intelligence import build_intelligence
 from tickerlens.operators.merge import merge_partitions, read_if_exists

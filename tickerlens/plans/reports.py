@@ -99,7 +99,8 @@ def score_sentiment_guarded(spark: SparkSession, data_dir: str, as_of=None, days
     text = clean.select("Article_ID", sentiment_text("Headline", "Summary").alias("_text"))
     blank = F.col("_text").rlike("^[\\s\\p{Z}\\x1C-\\x1F\\x85]*$")
     cut = text.withColumn("_cut", F.substring("_text", 1, GUARDED_TEXT_CHARS))
-    scored = apply_scores(scorer.score_frame(cut, "_cut"))
+    framed = scorer.score_frame(cut, "_cut", key="Article_ID") if scorer.terms is not None else scorer.score_frame(cut, "_cut")
+    scored = apply_scores(framed)
     return scored.select(
         "Article_ID",
         F.when(blank, F.lit("neutral")).otherwise(F.col("Sentiment")).alias("Sentiment"),
