@@ -18,7 +18,7 @@ CASES = [
     ]
 ] + [
     (n, getattr(responses, n), getattr(responses_sql, n.upper() + "_SQL"))
-    for n in ["response_status_summary", "failed_fetch_retry_list", "news_responses_decode", "response_quarantine"]
+    for n in ["response_status_summary", "failed_fetch_retry_list", "news_responses_decode", "response_quarantine", "news_raw_from_replies"]
 ]
 
 

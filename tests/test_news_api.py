@@ -37,3 +37,25 @@ def test_call_ids_repeat_for_a_rerun(spark):
     b = news_api.fetch_company_news(spark, watch, as_of="2025-12-31", transport=fake_transport).select("call_id", "Ticker")
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.where(F.col("call_id").isNull()).count() == 0
+
+
+def test_replies_become_feed_rows_for_stage_one(spark):
+    from tickerlens.operators.articles import build_raw
+    from tickerlens.sources.responses import replies_to_feed
+
+    day = "2025-12-31"
+    # Made-up landed replies: the same article id is returned for two tickers; one reply is truncated.
+    replies = spark.createDataFrame(
+        [
+            (1, "BBB", day, day, "2025-12-31 06:00:00", 200, '[{"id": 7, "datetime": 1767100000, "headline": "x"}]'),
+            (2, "AAA", day, day, "2025-12-31 06:00:01", 200, '[{"id": 8, "datetime": 1767100000, "headline": "y"}, {"id": 7, "datetime": 1767100000, "headline": "x"}]'),
+            (3, "CCC", day, day, "2025-12-31 06:00:02", 200, '[{"id": 9, "headl'),
+        ],
+        "call_id bigint, Ticker string, date_from string, date_to string, requested_at string, status int, body string",
+    ).selectExpr(
+        "call_id", "Ticker", "cast(date_from as date) date_from", "cast(date_to as date) date_to",
+        "cast(requested_at as timestamp) requested_at", "status", "body",
+    )
+    watch = spark.createDataFrame([("BBB", 1), ("AAA", 2), ("CCC", 3)], "Ticker string, Watch_Pos bigint")
+    raw = {r.id: r.Ticker for r in build_raw(replies_to_feed(replies, watch), as_of="2025-12-31 23:59:59").collect()}
+    assert raw == {7: "BBB", 8: "AAA"}

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.sources.responses import body_checks, decode_replies
+from tickerlens.config import DEFAULT_DAYS
+from tickerlens.operators.articles import build_raw
+from tickerlens.sources.responses import body_checks, decode_replies, replies_to_feed
 from tickerlens.sources.tables import read_table
 
 
@@ -54,3 +56,9 @@ def failed_fetch_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
             "Attempts",
         )
     )
+
+
+def news_raw_from_replies(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
+    """Stage 1 straight from landed replies: decode, tag with watch positions, keep the first fetched per id."""
+    feed = replies_to_feed(read_table(spark, data_dir, "news_responses"), read_table(spark, data_dir, "watchlist"))
+    return build_raw(feed, as_of, days)

@@ -70,3 +70,23 @@ SELECT call_id, status,
             WHEN body IS NULL THEN 'null body'
             ELSE 'body is not a JSON array of objects' END AS reason
 FROM classified WHERE status <> 200 OR body IS NULL OR NOT objects"""
+
+NEWS_RAW_FROM_REPLIES_SQL = (
+    f"""WITH {_CLASSIFY}, elements AS (
+  SELECT call_id, Ticker, CAST(generate_subscripts(CAST(arr AS JSON[]), 1) - 1 AS BIGINT) AS Item_Pos,
+         unnest(CAST(arr AS JSON[])) AS e
+  FROM classified WHERE status = 200 AND objects
+), decoded AS (
+  SELECT call_id, Ticker, Item_Pos, """
+    + ", ".join(_field(n, k) for n, k in _FIELDS)
+    + """
+  FROM elements
+), feed AS (
+  SELECT d.*, r.date_to AS run_date, coalesce(w.Watch_Pos, CAST(4611686018427387904 AS BIGINT)) AS Watch_Pos
+  FROM decoded d JOIN news_responses r ON d.call_id = r.call_id LEFT JOIN watchlist w ON d.Ticker = w.Ticker
+)
+SELECT make_timestamp(datetime * 1000000) AS datetime, Ticker, headline, summary, source, url, image, category, id
+FROM feed
+WHERE datetime IS NULL OR (datetime >= 1766534400 AND datetime < 1767225600)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_date, Watch_Pos, Item_Pos, call_id) = 1"""
+)

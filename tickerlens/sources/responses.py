@@ -69,3 +69,27 @@ def land_decoded(responses: DataFrame, feed_dir: str, quarantine_dir: str) -> di
     quarantine.write.mode("overwrite").parquet(quarantine_dir)
     spark = responses.sparkSession
     return status_warnings(spark.read.parquet(quarantine_dir))
+
+
+def replies_to_feed(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Feed rows from landed replies: decoded articles tagged with the requested ticker's watch position.
+
+    Each usable reply's articles keep their reply position as Item_Pos; the call
+    becomes fetch_id, its request time fetched_at and its end date run_date, so
+    first-seen deduplication orders them by run date, watch position, reply
+    position and call. Duplicates stay. A ticker missing from the watchlist sorts
+    after every listed one within a run date.
+    """
+    rows, _ = decode_replies(responses)
+    calls = responses.select("call_id", F.col("date_to").alias("run_date"), F.col("requested_at").alias("fetched_at"))
+    watch = watchlist.select("Ticker", "Watch_Pos")
+    feed = rows.join(calls, "call_id").join(watch, "Ticker", "left")
+    return feed.select(
+        *[c for c in ARTICLE_FIELDS],
+        "Ticker",
+        F.coalesce(F.col("Watch_Pos"), F.lit(2**62)).alias("Watch_Pos"),
+        "Item_Pos",
+        F.col("call_id").alias("fetch_id"),
+        "run_date",
+        "fetched_at",
+    )
