@@ -99,3 +99,25 @@ def test_tabled_lexicon_matches_compiled(spark, sf001):
     a = sorted(score_articles(clean, compiled).collect(), key=key)
     b = sorted(score_articles(clean, tabled).collect(), key=key)
     assert a == b
+
+
+def test_precomputed_scores_join_keeps_unscored_articles(spark, sf001):
+    from tickerlens import schemas
+    from tickerlens.operators.scoring import attach_precomputed_scores
+    from tickerlens.plans import stages
+
+    clean = stages.news_clean(spark, sf001)
+    lex = stages.sentiment_scorer(spark, sf001)
+    inline = score_articles(clean, lex)
+    first = clean.select("Article_ID").orderBy("Article_ID").first().Article_ID
+    scores = inline.where(f"Article_ID <> {first}").selectExpr(
+        "Article_ID", "Positive_Score AS positive", "Negative_Score AS negative", "Neutral_Score AS neutral"
+    )
+    joined = attach_precomputed_scores(clean, scores, lex.name)
+    assert joined.columns == schemas.names(schemas.SENTIMENT)
+    assert joined.count() == clean.count()
+    missing = joined.where(f"Article_ID = {first}").first()
+    assert missing.Sentiment is None and missing.Bullish_Bearish == "Neutral"
+    key = lambda r: r.Article_ID
+    rest = sorted(joined.where(f"Article_ID <> {first}").collect(), key=key)
+    assert rest == sorted(inline.where(f"Article_ID <> {first}").collect(), key=key)

@@ -230,3 +230,30 @@ def score_articles(clean: DataFrame, scorer, as_of: str | _dt.datetime | None =
         F.lit(scorer.name).alias("Sentiment_Model"),
         F.lit(parse_as_of(as_of)).alias("Scored_At"),
     )
+
+
+def attach_precomputed_scores(
+    clean: DataFrame, scores: DataFrame, model_name: str, as_of: str | _dt.datetime | None = None
+) -> DataFrame:
+    """Stage 3 from scores computed elsewhere: a left join on Article_ID, unscored articles kept with nulls.
+
+    ``scores`` holds Article_ID and a positive, negative and neutral probability
+    (one row per article). Labels and stance are derived exactly as for inline
+    scoring; an unscored article has null scores and a Neutral stance.
+    """
+    probs = scores.select(
+        "Article_ID", F.struct(F.col("positive"), F.col("negative"), F.col("neutral")).alias("_scores")
+    )
+    scored = apply_scores(clean.join(probs, "Article_ID", "left"))
+    return scored.select(
+        *clean.columns,
+        "Sentiment",
+        "Confidence",
+        "Positive_Score",
+        "Negative_Score",
+        "Neutral_Score",
+        "Sentiment_Score",
+        market_stance(F.col("Sentiment")).alias("Bullish_Bearish"),
+        F.lit(model_name).alias("Sentiment_Model"),
+        F.lit(parse_as_of(as_of)).alias("Scored_At"),
+    )
