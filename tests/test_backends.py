@@ -121,3 +121,19 @@ def test_precomputed_scores_join_keeps_unscored_articles(spark, sf001):
     key = lambda r: r.Article_ID
     rest = sorted(joined.where(f"Article_ID <> {first}").collect(), key=key)
     assert rest == sorted(inline.where(f"Article_ID <> {first}").collect(), key=key)
+
+
+def test_tabled_keywords_match_compiled(spark, sf001):
+    from tickerlens.operators.topics import KeywordTopicScorer, headline_digest
+    from tickerlens.plans import stages
+    from tickerlens.sources.tables import read_table
+
+    digest = headline_digest(stages.news_clean(spark, sf001, days=None))
+    keywords = read_table(spark, sf001, "topic_keywords")
+    compiled = KeywordTopicScorer.from_table(keywords)
+    tabled = KeywordTopicScorer.from_table(keywords, max_terms=30)
+    assert compiled.table is None and tabled.table is not None
+    key = lambda r: r.Ticker
+    a = sorted(ticker_topics(digest, compiled).collect(), key=key)
+    b = sorted(ticker_topics(digest, tabled).collect(), key=key)
+    assert a == b
