@@ -76,20 +76,19 @@ class LexiconScorer:
     @classmethod
     def from_table(cls, lexicon: DataFrame, max_terms: int = MAX_COMPILED_TERMS, name: str = LEXICON_SCORER_NAME):
         """Build from a (term, polarity) table; terms are lower-cased and trimmed, repeats once."""
-        terms = (
-            lexicon.select(F.lower(F.trim("term")).alias("term"), F.lower(F.trim("polarity")).alias("polarity"))
-            .where((F.col("term") != "") & F.col("polarity").isin("positive", "negative"))
-            .distinct()
-        )
+        terms = lexicon.select(
+            F.lower(F.trim("term")).alias("term"), F.lower(F.trim("polarity")).alias("polarity")
+        ).where((F.col("term") != "") & F.col("polarity").isin("positive", "negative"))
         rows = terms.limit(max_terms + 1).collect()
         if len(rows) > max_terms:
-            single = terms.where(~F.col("term").rlike("[^\\p{L}\\p{N}_]"))
-            multi = collect_bounded(terms.subtract(single), max_terms, "multi-word sentiment terms")
-            pos = tuple(sorted(r.term for r in multi if r.polarity == "positive"))
-            neg = tuple(sorted(r.term for r in multi if r.polarity == "negative"))
+            distinct = terms.distinct()
+            single = distinct.where(~F.col("term").rlike("[^\\p{L}\\p{N}_]"))
+            multi = collect_bounded(distinct.subtract(single), max_terms, "multi-word sentiment terms")
+            pos = tuple(sorted({r.term for r in multi if r.polarity == "positive"}))
+            neg = tuple(sorted({r.term for r in multi if r.polarity == "negative"}))
             return cls(pos, neg, name, terms=single)
-        pos = tuple(sorted(r.term for r in rows if r.polarity == "positive"))
-        neg = tuple(sorted(r.term for r in rows if r.polarity == "negative"))
+        pos = tuple(sorted({r.term for r in rows if r.polarity == "positive"}))
+        neg = tuple(sorted({r.term for r in rows if r.polarity == "negative"}))
         return cls(pos, neg, name)
 
     def hit_counts(self, text: Column) -> tuple[Column, Column]:

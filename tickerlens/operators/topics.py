@@ -62,10 +62,11 @@ class KeywordTopicScorer:
     @classmethod
     def from_table(cls, keywords: DataFrame, max_terms: int = MAX_COMPILED_TERMS) -> "KeywordTopicScorer":
         """Build from a (label_pos, label, keyword) table; keywords lower-cased, trimmed, repeats once."""
-        norm = keywords.select("label_pos", "label", F.lower(F.trim("keyword")).alias("keyword")).distinct()
+        norm = keywords.select("label_pos", "label", F.lower(F.trim("keyword")).alias("keyword"))
         table = None
         first_rows = norm.limit(max_terms + 1).collect()
         if len(first_rows) > max_terms:
+            norm = norm.distinct()
             table = norm.where((F.col("keyword") != "") & ~F.col("keyword").rlike("[^\\p{L}\\p{N}_]"))
             label_rows = collect_bounded(norm.select("label_pos", "label").distinct(), max_terms, "topic labels")
             rows = collect_bounded(norm.subtract(table), max_terms, "multi-word topic keywords")
