@@ -27,17 +27,17 @@ def exact_mean(c: Column | str) -> Column:
 
     Each value is rounded to a fixed-point integer (1e-9 units) and the integers
     are summed exactly, so the result is the same whatever the partitioning or
-    the order rows arrive in, and within 5e-10 of the true mean. Null values are
-    ignored; no values give null.
+    the order rows arrive in, and within 5e-10 of the true mean. The sum is a
+    38-digit decimal, so even a ticker with tens of billions of articles cannot
+    overflow it. Null values are ignored; no values give null.
     """
     x = _col(c)
-    fixed = F.sum(F.floor(x * F.lit(float(MEAN_SCALE)) + F.lit(0.5)).cast("bigint"))
-    return F.try_divide(fixed.cast("double"), F.count(x)) / F.lit(float(MEAN_SCALE))
+    return mean_from_fixed(F.sum(fixed_point(x)), F.count(x))
 
 
 def fixed_point(c: Column | str) -> Column:
-    """The fixed-point integer exact_mean sums, for re-aggregating partial sums."""
-    return F.floor(_col(c) * F.lit(float(MEAN_SCALE)) + F.lit(0.5)).cast("bigint")
+    """The fixed-point integer exact_mean sums (as decimal(38,0)), for re-aggregating partial sums."""
+    return F.floor(_col(c) * F.lit(float(MEAN_SCALE)) + F.lit(0.5)).cast("decimal(38,0)")
 
 
 def mean_from_fixed(total: Column, count: Column) -> Column:
