@@ -100,25 +100,7 @@ class KeywordTopicScorer:
         """
         if self.table is not None:
             return self._top_two_tabled(df, text_col, key)
-        tmp = df.withColumn("_topics", self.ranked(F.col(text_col)))
-
-        def slot(i: int) -> tuple[Column, Column]:
-            e = F.get(F.col("_topics"), i)
-            hit = F.coalesce(e["score"] > 0, F.lit(False))
-            return (
-                F.when(hit, e["label"]).otherwise(F.lit(UNCLASSIFIED)),
-                F.when(hit, e["score"]).otherwise(F.lit(0.0)),
-            )
-
-        (t1, c1), (t2, c2) = slot(0), slot(1)
-        return tmp.select(
-            *df.columns,
-            t1.alias("Primary_Topic"),
-            c1.alias("Primary_Topic_Confidence"),
-            t2.alias("Secondary_Topic"),
-            c2.alias("Secondary_Topic_Confidence"),
-        )
-
+        return top_two_from_ranked(df, self.ranked(F.col(text_col)))
 
     def _top_two_tabled(self, df: DataFrame, text_col: str, key: str) -> DataFrame:
         if key not in df.columns:
@@ -157,6 +139,28 @@ class KeywordTopicScorer:
         )
 
 
+def top_two_from_ranked(df: DataFrame, ranked: Column) -> DataFrame:
+    """Primary/Secondary topic and confidence from a best-first array of (score, -label_pos, label)."""
+    tmp = df.withColumn("_topics", ranked)
+
+    def slot(i: int) -> tuple[Column, Column]:
+        e = F.get(F.col("_topics"), i)
+        hit = F.coalesce(e["score"] > 0, F.lit(False))
+        return (
+            F.when(hit, e["label"]).otherwise(F.lit(UNCLASSIFIED)),
+            F.when(hit, e["score"]).otherwise(F.lit(0.0)),
+        )
+
+    (t1, c1), (t2, c2) = slot(0), slot(1)
+    return tmp.select(
+        *df.columns,
+        t1.alias("Primary_Topic"),
+        c1.alias("Primary_Topic_Confidence"),
+        t2.alias("Secondary_Topic"),
+        c2.alias("Secondary_Topic_Confidence"),
+    )
+
+
 def ticker_topics(digest: DataFrame, scorer: KeywordTopicScorer) -> DataFrame:
     return scorer.top_two(digest.select("Ticker", "Ticker_News_Text"), "Ticker_News_Text").drop("Ticker_News_Text")
 
@@ -205,5 +209,5 @@ class ModelTopicScorer:
         ]
         return F.sort_array(F.array(*entries), asc=False)
 
-    def top_two(self, df: DataFrame, text_col: str) -> DataFrame:
-        return KeywordTopicScorer.top_two(self, df, text_col)
+    def top_two(self, df: DataFrame, text_col: str, key: str = "Ticker") -> DataFrame:
+        return top_two_from_ranked(df, self.ranked(F.col(text_col)))
