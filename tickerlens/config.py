@@ -24,7 +24,7 @@ GUARDED_TEXT_CHARS = 2000
 # Name stored in Sentiment_Model for the built-in lexicon scorer.
 LEXICON_SCORER_NAME = "lexicon-wordcount-v1"
 
-# Largest reference list (lexicon terms or topic keywords) compiled into a
+# Largest term list (lexicon terms or topic keywords) compiled into a
 # single expression; larger lists use the token-join path.
 MAX_COMPILED_TERMS = 2000
 

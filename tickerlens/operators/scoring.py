@@ -37,15 +37,15 @@ CLASS_SCORES = T.StructType(
 LABELS = ("positive", "negative", "neutral")
 
 
-class ReferenceListTooLarge(ValueError):
+class TermListTooLarge(ValueError):
     """A term list is too large to compile into one expression."""
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small reference table, refusing one with more than ``limit`` rows."""
+    """Collect a small lookup table, refusing one with more than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ReferenceListTooLarge(f"{what} has more than {limit} entries")
+        raise TermListTooLarge(f"{what} has more than {limit} entries")
     return rows
 
 
@@ -97,7 +97,7 @@ class LexiconScorer:
 
     def class_scores(self, text: Column) -> Column:
         if self.terms is not None:
-            raise ReferenceListTooLarge("a tabled lexicon scores frames by key; use score_frame")
+            raise TermListTooLarge("a tabled lexicon scores frames by key; use score_frame")
         p, n = self.hit_counts(text)
         return weights_to_scores(p, n)
 
@@ -110,7 +110,7 @@ class LexiconScorer:
         counted = df.withColumn("_p", p).withColumn("_n", n)
         if self.terms is not None:
             if key is None:
-                raise ReferenceListTooLarge("scoring with a tabled lexicon needs a unique row key")
+                raise TermListTooLarge("scoring with a tabled lexicon needs a unique row key")
             words = F.split(F.lower(F.col(text_col)), NON_WORD_RUN)
             tokens = df.select(F.col(key).alias("_key"), F.explode(words).alias("_tok"))
             hits = tokens.join(self.terms, tokens["_tok"] == self.terms["term"]).groupBy("_key").agg(

@@ -18,7 +18,7 @@ from tickerlens.config import (
     UNCLASSIFIED,
 )
 from tickerlens.functions.text import count_whole_words
-from tickerlens.operators.scoring import NON_WORD_RUN, ReferenceListTooLarge, collect_bounded
+from tickerlens.operators.scoring import NON_WORD_RUN, TermListTooLarge, collect_bounded
 
 
 def headline_digest(articles: DataFrame, n: int = DIGEST_HEADLINES) -> DataFrame:
@@ -104,7 +104,7 @@ class KeywordTopicScorer:
 
     def _top_two_tabled(self, df: DataFrame, text_col: str, key: str) -> DataFrame:
         if key not in df.columns:
-            raise ReferenceListTooLarge("scoring with a tabled keyword list needs a unique row key")
+            raise TermListTooLarge("scoring with a tabled keyword list needs a unique row key")
         lowered = F.lower(F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, self.text_chars))
         base = df.select(F.col(key).alias("_key"), lowered.alias("_low"))
         tokens = base.select("_key", F.explode(F.split("_low", NON_WORD_RUN)).alias("_tok"))

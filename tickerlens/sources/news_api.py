@@ -132,7 +132,7 @@ def fetch_company_news(
     """Replies for every watchlist ticker over the dates date(as_of)-days .. date(as_of).
 
     ``transport`` replaces HTTP (for landed files, another service or tests).
-    The watchlist is a bounded reference table (checked against ``max_tickers``);
+    The watchlist is a bounded lookup table (checked against ``max_tickers``);
     its tickers become the source's partitions. ``call_id`` is the run date's
     ordinal times 1e6 plus the watch-list position, so a re-run of the same day
     yields the same ids.
