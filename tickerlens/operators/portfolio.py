@@ -51,17 +51,13 @@ def load_positions(positions: DataFrame) -> DataFrame:
 
 
 def assistant_rules(intelligence: DataFrame) -> DataFrame:
-    """Add neutral share and the four assistant rules plus the reason line."""
+    """Add neutral share and the four assistant rules plus the reason line, in one projection."""
     n = F.col("Articles_Analyzed")
-    with_neutral = intelligence.withColumn("Neutral_Percentage", share_pct("Neutral_Articles", n))
-    s, pos, neg, neu = (
-        F.col("Average_Sentiment_Score"),
-        F.col("Positive_Percentage"),
-        F.col("Negative_Percentage"),
-        F.col("Neutral_Percentage"),
-    )
-    return with_neutral.select(
+    s, pos, neg = F.col("Average_Sentiment_Score"), F.col("Positive_Percentage"), F.col("Negative_Percentage")
+    neu = share_pct("Neutral_Articles", n)
+    return intelligence.select(
         "*",
+        neu.alias("Neutral_Percentage"),
         overall_sentiment(s).alias("Overall_Sentiment"),
         assistant_risk(s, neg).alias("Assistant_Risk_Level"),
         assistant_signal(s, pos, neg, n).alias("Assistant_Signal"),
@@ -71,15 +67,14 @@ def assistant_rules(intelligence: DataFrame) -> DataFrame:
 
 
 def with_actions(df: DataFrame) -> DataFrame:
-    """Add ownership flag, position status and action code from shares, profit and signal."""
+    """Add ownership flag, position status and action code from shares, profit and signal, in one projection."""
     owned = ownership_flag(F.col("Current_Shares"))
-    with_owned = df.withColumn("Currently_Owned", owned)
-    return with_owned.select(
+    profit = F.col("Unrealized_Profit")
+    return df.select(
         "*",
-        position_status(F.col("Currently_Owned"), F.col("Unrealized_Profit")).alias("Position_Status"),
-        action_code(F.col("Currently_Owned"), F.col("Assistant_Signal"), F.col("Unrealized_Profit")).alias(
-            "Action_Code"
-        ),
+        owned.alias("Currently_Owned"),
+        position_status(owned, profit).alias("Position_Status"),
+        action_code(owned, F.col("Assistant_Signal"), profit).alias("Action_Code"),
     )
 
 
