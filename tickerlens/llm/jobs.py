@@ -8,17 +8,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import byte_bpe, exact_dedup, line_dedup, packing, simhash, topk_search
+from tickerlens.llm import byte_bpe, exact_dedup, hidden_markov, line_dedup, packing, quality, simhash, topk_search, toxicity
 from tickerlens.llm.common import read, slices
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-def _tokenizer(name: str, folder: str | None) -> str:
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file; the folder defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: Languages with a toxicity category of their own, most frequent first.
+TOXIC_LANGUAGES = ("en", "fr", "de", "es")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a hidden Markov model and by word counts, trained on four fifths of them."""
+    held_out = quality.held_out(F.col("doc_id"), 1)
+    scores = hidden_markov.score_texts(read(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality from the labels of its lines; a fifth of the documents is never learnt from."""
+    docs, held_out = read(spark, data_dir, "documents"), quality.held_out(F.col("doc_id"), 0)
+    scores = quality.score(docs, quality.train(docs, read(spark, data_dir, "labels"), ~held_out))
+    predicted = (F.col("score") >= quality.LEAST_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityChain:
+    """A chain with a category for toxic texts in each language, and a last one for all toxic texts."""
+    toxic = F.col("toxic") == 1
+    own = {f"toxic_{lang}": toxic & (F.col("lang") == lang) for lang in TOXIC_LANGUAGES}
+    return toxicity.train(docs.select("doc_id", "lang", "text"), labels, own | {"toxic": toxic})
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of each toxicity category, and whether it counts as toxic."""
+    docs = read(spark, data_dir, "documents")
+    scores = toxicity.score(docs, toxicity_model(docs, read(spark, data_dir, "labels")))
+    return scores.withColumn("predicted", (F.col("toxic") >= toxicity.LEAST_PROBABILITY).cast("int"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus, exactly or but for one word."""
     return line_dedup.drop_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -26,7 +60,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's byte-level tokens, and the digest of the bytes decoded from them."""
-    ranks = _tokenizer(RANKS_FILE, tokenizer_dir)
+    ranks = tokenizer_file(RANKS_FILE, tokenizer_dir)
     decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(read(spark, data_dir, "documents"), ranks), ranks)
 
     def digest(batches):
@@ -51,7 +85,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(read(spark, data_dir, "documents"), _tokenizer(WORD_TOKENIZER_FILE, tokenizer_dir))
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -263,3 +263,23 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_differ
     return prints.join(rooted.join(ids, "root").select("fingerprint", "root", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "root", "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_difference: int = MAX_DIFFERENCE) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: that of the smallest doc_id.
+
+    Where that doc_id is repeated within a group, one of its rows stays.
+    """
+    found = near_duplicates(docs, words_each, max_difference)
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("fingerprint", "root").distinct()
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            prints = pa.array([fingerprint(t, words_each) for t in texts_of(batch)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), prints], ["row", "doc_id", "fingerprint"])
+
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"], docs["text"])
+    schema = T.StructType([rows.schema["row"], rows.schema["doc_id"], FINGERPRINTS["fingerprint"]])
+    ids = found.select("root", "component_id").distinct()
+    marked = rows.mapInArrow(mark, schema).join(first, "fingerprint").join(ids, "root")
+    return marked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["root"]).select("row.*")
