@@ -86,19 +86,13 @@ def test_prediction_labels_are_case_insensitive(spark):
     assert scored.Confidence == 0.5 and scored.Neutral_Score == 0.0 and scored.Sentiment_Score == 0.0
 
 
-def test_tabled_lexicon_matches_compiled(spark, sf001):
-    from tickerlens.plans import stages
-    from tickerlens.sources.tables import read_table
-
-    clean = stages.news_clean(spark, sf001, days=None)
-    lexicon = read_table(spark, sf001, "sentiment_lexicon")
-    compiled = LexiconScorer.from_table(lexicon)
-    tabled = LexiconScorer.from_table(lexicon, max_terms=5)
-    assert compiled.terms is None and tabled.terms is not None
-    key = lambda r: r.Article_ID
-    a = sorted(score_articles(clean, compiled).collect(), key=key)
-    b = sorted(score_articles(clean, tabled).collect(), key=key)
-    assert a == b
+def test_hits_do_not_depend_on_the_number_of_terms(spark):
+    few = spark.createDataFrame([("profit", "positive"), ("record profit", "positive"), ("loss", "negative")], "term string, polarity string")
+    more = few.union(spark.range(3000).selectExpr("concat('unused', id)", "'positive'"))
+    text = spark.createDataFrame([("Record profit, no loss",)], "t string")
+    rows = [LexiconScorer.from_table(x).score_frame(text, "t").first()._scores for x in (few, more)]
+    assert rows[0] == rows[1]
+    assert rows[0].positive == 9 / 20 and rows[0].negative == 5 / 20
 
 
 def test_precomputed_scores_join_keeps_unscored_articles(spark, sf001):
@@ -121,19 +115,3 @@ def test_precomputed_scores_join_keeps_unscored_articles(spark, sf001):
     key = lambda r: r.Article_ID
     rest = sorted(joined.where(f"Article_ID <> {first}").collect(), key=key)
     assert rest == sorted(inline.where(f"Article_ID <> {first}").collect(), key=key)
-
-
-def test_tabled_keywords_match_compiled(spark, sf001):
-    from tickerlens.operators.topics import KeywordTopicScorer, headline_digest
-    from tickerlens.plans import stages
-    from tickerlens.sources.tables import read_table
-
-    digest = headline_digest(stages.news_clean(spark, sf001, days=None))
-    keywords = read_table(spark, sf001, "topic_keywords")
-    compiled = KeywordTopicScorer.from_table(keywords)
-    tabled = KeywordTopicScorer.from_table(keywords, max_terms=30)
-    assert compiled.table is None and tabled.table is not None
-    key = lambda r: r.Ticker
-    a = sorted(ticker_topics(digest, compiled).collect(), key=key)
-    b = sorted(ticker_topics(digest, tabled).collect(), key=key)
-    assert a == b

@@ -128,3 +128,37 @@ def test_streams_match_batch_on_tables(spark, sf0001, tmp_dir):
     keep = [c for c in schemas.names(schemas.SENTIMENT) if c not in ("Processed_At", "Scored_At")]
     batch = stages.news_sentiment(spark, sf0001, days=None)
     assert canonical(s.select(keep).collect()) == canonical(batch.select(keep).collect())
+
+
+def test_stopped_merge_is_finished_later(spark, tmp_dir, monkeypatch):
+    from tickerlens.operators import merge
+
+    path = f"{tmp_dir}/table"
+    old = spark.range(100).selectExpr("id", "id % 4 AS bucket", "'old' AS v")
+    merge.merge_partitions(spark, path, old, ["id"], "bucket")
+    new = spark.range(90, 110).selectExpr("id", "id % 4 AS bucket", "'new' AS v")
+    with monkeypatch.context() as patch:
+        real = merge.prepare_partitions
+
+        def stop(*args):
+            real(*args)
+            # The old files of a partition are gone and the new ones not there yet.
+            spark.createDataFrame([], "id long, v string").write.mode("overwrite").parquet(f"{path}/bucket=1")
+            raise KeyboardInterrupt
+
+        patch.setattr(merge, "prepare_partitions", stop)
+        try:
+            merge.merge_partitions(spark, path, new, ["id"], "bucket")
+        except KeyboardInterrupt:
+            pass
+    stored = merge.read_if_exists(spark, path)
+    assert stored.count() == 110 and stored.where("v = 'new'").count() == 20
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_dir):
+    from tickerlens.streaming.quotes import quotes_stream_latest
+
+    spark.read.parquet(f"{sf0001}/price_quotes.parquet").repartition(3).write.parquet(f"{tmp_dir}/in/price_quotes.parquet")
+    split = quotes_stream_latest(spark, f"{tmp_dir}/in", store_dir=f"{tmp_dir}/a")
+    whole = quotes_stream_latest(spark, sf0001, store_dir=f"{tmp_dir}/b")
+    assert split.count() > 0 and sorted(split.collect()) == sorted(whole.collect())

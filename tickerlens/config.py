@@ -24,12 +24,8 @@ GUARDED_TEXT_CHARS = 2000
 # Name stored in Sentiment_Model for the built-in lexicon scorer.
 LEXICON_SCORER_NAME = "lexicon-wordcount-v1"
 
-# Largest term list (lexicon terms or topic keywords) compiled into a
-# single expression; larger lists use the token-join path.
-MAX_COMPILED_TERMS = 2000
-
 # Scale of the fixed-point sums behind every mean (see functions.numeric.exact_mean).
-MEAN_SCALE = 1_000_000_000
+MEAN_SCALE = 1_000_000_000_000_000
 
 
 def parse_as_of(as_of: str | _dt.datetime | _dt.date | None) -> _dt.datetime:

@@ -88,46 +88,46 @@ def assistant_response(
     Values appear in a fixed order. Any null value (the topic aside, which reads
     'unclassified') makes the whole response null.
     """
-    opening_owned = F.concat(
-        F.lit("You hold "),
+    holding = F.concat(
+        F.lit("Your position: "),
         F.format_number(shares, 4),
-        F.lit(" shares of "),
+        F.lit(" of "),
         ticker,
-        F.lit(" at an average cost of $"),
+        F.lit(", bought at $"),
         F.format_number(cost, 2),
-        F.lit(". At the current price of $"),
+        F.lit(" each, now trading at $"),
         F.format_number(price, 2),
-        F.lit(" the position is worth $"),
+        F.lit(". Total worth: $"),
         F.format_number(value, 2),
-        F.lit(", an unrealized result of "),
+        F.lit("; gain or loss so far: "),
         profit_text,
-        F.lit(" ("),
+        F.lit(" / "),
         return_text,
-        F.lit("). "),
+        F.lit(". "),
     )
-    opening_not_owned = F.concat(F.lit("You do not currently hold "), ticker, F.lit(". "))
+    no_holding = F.concat(ticker, F.lit(" - not in your portfolio. "))
     body = F.concat(
-        F.lit("Recent news sentiment is "),
+        F.lit("News tone: "),
         F.lower(overall),
-        F.lit(", with an average score of "),
+        F.lit(" ("),
         F.format_number(s * 100, 2),
-        F.lit(" on a scale from -100 to 100 across "),
+        F.lit(" points of 100, from "),
         _s(n),
-        F.lit(" articles; "),
+        F.lit(" stories, "),
         F.format_number(pos, 2),
-        F.lit("% were positive and "),
+        F.lit("% favourable, "),
         F.format_number(neg, 2),
-        F.lit("% negative. The main topic in the headlines is "),
+        F.lit("% unfavourable). Most covered: "),
         F.coalesce(topic, F.lit(UNCLASSIFIED)),
-        F.lit(". Signal: "),
+        F.lit(". Reading: "),
         signal,
-        F.lit(", with "),
+        F.lit("; risk level: "),
         F.lower(risk),
-        F.lit(" risk. Suggested action: "),
+        F.lit(". What to do: "),
         action_text(code),
-        F.lit(" Average model confidence is "),
+        F.lit(" The scorer was "),
         F.format_number(confidence * 100, 0),
-        F.lit("%. "),
+        F.lit("% sure on average. "),
         F.lit(NOT_ADVICE),
     )
-    return F.concat(F.when(owned == "Yes", opening_owned).otherwise(opening_not_owned), body)
+    return F.concat(F.when(owned == "Yes", holding).otherwise(no_holding), body)

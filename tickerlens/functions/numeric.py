@@ -25,9 +25,10 @@ def parse_number(c: Column | str) -> Column:
 def exact_mean(c: Column | str) -> Column:
     """Mean of a bounded double column that does not depend on row order.
 
-    Each value is rounded to a fixed-point integer (1e-9 units) and the integers
+    Each value is rounded to a fixed-point integer (1e-15 units) and the integers
     are summed exactly, so the result is the same whatever the partitioning or
-    the order rows arrive in, and within 5e-10 of the true mean. The sum is a
+    the order rows arrive in. It is rounded to 12 places, which removes what is left of
+    the values' own rounding, so a mean at a threshold falls on it. The sum is a
     38-digit decimal, so even a ticker with tens of billions of articles cannot
     overflow it. Null values are ignored; no values give null.
     """
@@ -42,7 +43,7 @@ def fixed_point(c: Column | str) -> Column:
 
 def mean_from_fixed(total: Column, count: Column) -> Column:
     """Mean from a summed fixed_point column and a count; null when count is 0."""
-    return F.try_divide(total.cast("double"), count) / F.lit(float(MEAN_SCALE))
+    return F.round(F.try_divide(total.cast("double"), count) / F.lit(float(MEAN_SCALE)), 12)
 
 
 def share_pct(part: Column | str, whole: Column | str, places: int = 2) -> Column:

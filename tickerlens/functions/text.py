@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -14,6 +17,7 @@ WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 # A character that may sit next to a whole-word match: anything that is not a
 # letter, digit or underscore.
 WORD_CHAR = "[\\p{L}\\p{N}_]"
+WORDS_PER_PATTERN = 1000
 
 
 def normalize_ticker(c: Column | str) -> Column:
@@ -62,11 +66,18 @@ def whole_word_pattern(terms: Iterable[str]) -> str | None:
 
 
 def count_whole_words(text: Column, terms: Iterable[str]) -> Column:
-    """Number of whole-word occurrences of any term in ``text`` (0 for no terms)."""
-    pattern = whole_word_pattern(terms)
-    if pattern is None:
-        return F.lit(0).cast("int")
-    return F.regexp_count(text, F.lit(pattern))
+    """Number of whole-word occurrences of all terms in ``text`` (0 for no terms).
+
+    Occurrences of different terms may overlap and each counts. Single words can't
+    overlap, so up to WORDS_PER_PATTERN of them share a pattern; any other term has a
+    pattern of its own, whose matches are empty so that it may overlap itself.
+    """
+    unique = sorted({t for t in terms if t})
+    words = [t for t in unique if re.fullmatch(r"\w+", t)]
+    patterns = [whole_word_pattern(words[i : i + WORDS_PER_PATTERN]) for i in range(0, len(words), WORDS_PER_PATTERN)]
+    patterns += [f"(?<!{WORD_CHAR})(?={escape_literal(t)}(?!{WORD_CHAR}))" for t in unique if t not in set(words)]
+    counts = [F.regexp_count(text, F.lit(p)) for p in patterns]
+    return functools.reduce(operator.add, counts, F.lit(0).cast("int"))
 
 
 def _col(c: Column | str) -> Column:

@@ -78,7 +78,3 @@ def build_intelligence(
         signal_reason(s, pos, F.col("Primary_Topic")).alias("Signal_Reason"),
         F.lit(parse_as_of(as_of)).alias("Generated_At"),
     )
-
-
-def intelligence_columns() -> list[str]:
-    return schemas.names(schemas.INTELLIGENCE)

@@ -3,10 +3,12 @@
 A merge takes rows to upsert and keys to delete. The partitions touched are those
 the new rows fall in and those holding a stored row for any merged key. Only
 those partitions are rewritten (dynamic partition overwrite); the rest of the
-table is not read beyond its key and partition columns. Rewritten rows are
-materialised with ``checkpoint()`` into the cluster's checkpoint folder first,
-so the write never reads the files it replaces, and a merge re-run after a stop
-gives the same table. Key comparison is null-safe: all null keys are one key.
+table is not read beyond its key and partition columns.
+
+Replacing a partition deletes its old files before the new ones are in place. So the
+new partitions are first written in full to a folder beside the table, and then the
+list of them, which marks them as complete. The next merge or read of a table finds
+that list after a stop and replaces the partitions once more; no stored row is lost. Key comparison is null-safe: all null keys are one key.
 """
 
 from __future__ import annotations
@@ -23,7 +25,49 @@ from tickerlens.session import state_root
 log = logging.getLogger(__name__)
 
 
+PENDING = "_pending"
+
+
+def _pending(path: str) -> tuple[str, str]:
+    """Folders of a table's prepared partitions and of the list that says that they are complete."""
+    return f"{path.rstrip('/')}{PENDING}/rows", f"{path.rstrip('/')}{PENDING}/partitions"
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def prepare_partitions(path: str, rows: DataFrame, values: list, partition_col: str) -> None:
+    """Write the new contents of the partitions ``values``; a stop before the end leaves the table as it was."""
+    prepared, complete = _pending(path)
+    rows.write.mode("overwrite").parquet(prepared)
+    kind = rows.schema[partition_col].dataType.simpleString()
+    rows.sparkSession.createDataFrame([(v,) for v in values], f"`{partition_col}` {kind}").write.mode("overwrite").parquet(complete)
+
+
+def replace_prepared(spark: SparkSession, path: str) -> None:
+    """Put prepared partitions into the table, if there are complete ones."""
+    prepared, complete = _pending(path)
+    listed = _stored(spark, complete)
+    if listed is None or not (values := [r[0] for r in listed.collect()]):
+        return
+    partition_col, rows = listed.columns[0], spark.read.parquet(prepared)
+    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    writer = rows.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(path)
+    for value in values:
+        if value not in present:
+            # Every row of this partition was deleted: replace its contents with an empty file.
+            rows.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+    spark.createDataFrame([], listed.schema).write.mode("overwrite").parquet(complete)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, after finishing a merge that was stopped; None if there is no table."""
+    replace_prepared(spark, path)
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -59,9 +103,10 @@ def merge_partitions(
     n_del = gone.count() if gone is not None else 0
     stored = read_if_exists(spark, path)
     if stored is None:
-        if n_up:
-            upserts.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return {"upserted": n_up, "deleted": 0, "partitions": upserts.select(partition_col).distinct().count()}
+        values = [r[0] for r in upserts.select(partition_col).distinct().collect()]
+        prepare_partitions(path, upserts, values, partition_col)
+        replace_prepared(spark, path)
+        return {"upserted": n_up, "deleted": 0, "partitions": len(values)}
 
     merged_keys = upserts.select(*keys)
     if gone is not None:
@@ -75,20 +120,8 @@ def merge_partitions(
 
     old = stored.where(F.col(partition_col).isin(values))
     kept = old.join(merged_keys, _null_safe(old, merged_keys, keys), "left_anti")
-    merged = kept.unionByName(upserts.select(*stored.columns)).checkpoint()
-    present = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    (
-        merged.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    empty = stored.limit(0).drop(partition_col)
-    for value in values:
-        if value not in present:
-            # Every row of this partition was deleted: replace its contents with an empty file.
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+    prepare_partitions(path, kept.unionByName(upserts.select(*stored.columns)), values, partition_col)
+    replace_prepared(spark, path)
     log.info("merge into %s: %d upserted, %d deleted, %d partitions", path, n_up, n_del, len(values))
     return {"upserted": n_up, "deleted": n_del, "partitions": len(values)}
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlens.config import LEXICON_SCORER_NAME, MAX_COMPILED_TERMS, parse_as_of
+from tickerlens.config import LEXICON_SCORER_NAME, parse_as_of
 from tickerlens.functions.rules import market_stance
 from tickerlens.functions.text import count_whole_words, sentiment_text
 
@@ -37,21 +37,6 @@ CLASS_SCORES = T.StructType(
 LABELS = ("positive", "negative", "neutral")
 
 
-class TermListTooLarge(ValueError):
-    """A term list is too large to compile into one expression."""
-
-
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small lookup table, refusing one with more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TermListTooLarge(f"{what} has more than {limit} entries")
-    return rows
-
-
-NON_WORD_RUN = "[^\\p{L}\\p{N}_]+"
-
-
 @dataclass(frozen=True)
 class LexiconScorer:
     """Whole-word lexicon scorer.
@@ -60,68 +45,32 @@ class LexiconScorer:
     weights are ``1 + 4p``, ``1 + 4n`` and ``2 + 4 * min(p, n)``, each divided by
     their sum. A term listed under both polarities counts for both.
 
-    A lexicon of up to ``MAX_COMPILED_TERMS`` terms is compiled into two regular
-    expressions. A larger one stays a table (``terms``): each text is split into
-    word tokens, the tokens are joined to the single-word terms (Spark picks
-    broadcast or shuffle from the runtime size) and hits are counted per row
-    key; terms holding other characters are compiled as before and must stay
-    under the bound.
+    The lexicon is a small fixed table and is compiled into regular expressions.
     """
 
     positive: tuple[str, ...]
     negative: tuple[str, ...]
     name: str = LEXICON_SCORER_NAME
-    terms: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_terms: int = MAX_COMPILED_TERMS, name: str = LEXICON_SCORER_NAME):
+    def from_table(cls, lexicon: DataFrame, name: str = LEXICON_SCORER_NAME):
         """Build from a (term, polarity) table; terms are lower-cased and trimmed, repeats once."""
-        terms = lexicon.select(
-            F.lower(F.trim("term")).alias("term"), F.lower(F.trim("polarity")).alias("polarity")
-        ).where((F.col("term") != "") & F.col("polarity").isin("positive", "negative"))
-        rows = terms.limit(max_terms + 1).collect()
-        if len(rows) > max_terms:
-            distinct = terms.distinct()
-            single = distinct.where(~F.col("term").rlike("[^\\p{L}\\p{N}_]"))
-            multi = collect_bounded(distinct.subtract(single), max_terms, "multi-word sentiment terms")
-            pos = tuple(sorted({r.term for r in multi if r.polarity == "positive"}))
-            neg = tuple(sorted({r.term for r in multi if r.polarity == "negative"}))
-            return cls(pos, neg, name, terms=single)
-        pos = tuple(sorted({r.term for r in rows if r.polarity == "positive"}))
-        neg = tuple(sorted({r.term for r in rows if r.polarity == "negative"}))
-        return cls(pos, neg, name)
+        terms = lexicon.select(F.lower(F.trim("term")).alias("term"), F.lower(F.trim("polarity")).alias("polarity"))
+        rows = terms.where(F.col("term") != "").collect()
+        return cls(*(tuple(sorted({r.term for r in rows if r.polarity == p})) for p in ("positive", "negative")), name)
 
     def hit_counts(self, text: Column) -> tuple[Column, Column]:
         lowered = F.lower(text)
         return count_whole_words(lowered, self.positive), count_whole_words(lowered, self.negative)
 
     def class_scores(self, text: Column) -> Column:
-        if self.terms is not None:
-            raise TermListTooLarge("a tabled lexicon scores frames by key; use score_frame")
         p, n = self.hit_counts(text)
         return weights_to_scores(p, n)
 
-    def score_frame(self, df: DataFrame, text_col: str, key: str | None = None) -> DataFrame:
-        """Add a ``_scores`` struct column; hit counts are computed once per row.
-
-        A tabled lexicon needs ``key``, a column unique per row of ``df``.
-        """
+    def score_frame(self, df: DataFrame, text_col: str) -> DataFrame:
+        """Add a ``_scores`` struct column; hit counts are computed once per row."""
         p, n = self.hit_counts(F.col(text_col))
         counted = df.withColumn("_p", p).withColumn("_n", n)
-        if self.terms is not None:
-            if key is None:
-                raise TermListTooLarge("scoring with a tabled lexicon needs a unique row key")
-            words = F.split(F.lower(F.col(text_col)), NON_WORD_RUN)
-            tokens = df.select(F.col(key).alias("_key"), F.explode(words).alias("_tok"))
-            hits = tokens.join(self.terms, tokens["_tok"] == self.terms["term"]).groupBy("_key").agg(
-                F.count_if(F.col("polarity") == "positive").alias("_tp"),
-                F.count_if(F.col("polarity") == "negative").alias("_tn"),
-            )
-            counted = counted.join(hits, counted[key] == hits["_key"], "left").select(
-                *df.columns,
-                (F.col("_p") + F.coalesce(F.col("_tp"), F.lit(0))).alias("_p"),
-                (F.col("_n") + F.coalesce(F.col("_tn"), F.lit(0))).alias("_n"),
-            )
         return counted.withColumn("_scores", weights_to_scores(F.col("_p"), F.col("_n"))).drop("_p", "_n")
 
 
@@ -212,10 +161,7 @@ def score_articles(clean: DataFrame, scorer, as_of: str | _dt.datetime | None =
     """Stage 3: the clean columns plus scores, stance, scorer name and scoring time."""
     text = "_text"
     with_text = clean.withColumn(text, sentiment_text("Headline", "Summary"))
-    if getattr(scorer, "terms", None) is not None:
-        framed = scorer.score_frame(with_text, text, key="Article_ID")
-    else:
-        framed = scorer.score_frame(with_text, text)
+    framed = scorer.score_frame(with_text, text)
     scored = apply_scores(framed.drop(text))
     return scored.select(
         *clean.columns,

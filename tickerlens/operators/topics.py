@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from tickerlens.config import (
     DIGEST_HEADLINES,
     DIGEST_SEPARATOR,
-    MAX_COMPILED_TERMS,
     TOPIC_TEXT_CHARS,
     UNCLASSIFIED,
 )
 from tickerlens.functions.text import count_whole_words
-from tickerlens.operators.scoring import NON_WORD_RUN, TermListTooLarge, collect_bounded
 
 
 def headline_digest(articles: DataFrame, n: int = DIGEST_HEADLINES) -> DataFrame:
@@ -49,36 +47,20 @@ def headline_digest(articles: DataFrame, n: int = DIGEST_HEADLINES) -> DataFrame
 class KeywordTopicScorer:
     """Keyword topic scorer: with ``h`` whole-word keyword hits a label scores h / (h + 1).
 
-    ``labels`` holds ``(label_pos, label, keywords)`` in label order. A keyword
-    table larger than ``MAX_COMPILED_TERMS`` stays a table (``table``): digests
-    are split into word tokens and joined to the single-word keywords, while
-    keywords holding other characters are compiled per label as before.
+    ``labels`` holds ``(label_pos, label, keywords)`` in label order. The keywords are a
+    small fixed table and are compiled into regular expressions.
     """
 
     labels: tuple[tuple[int, str, tuple[str, ...]], ...]
     text_chars: int = TOPIC_TEXT_CHARS
-    table: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, keywords: DataFrame, max_terms: int = MAX_COMPILED_TERMS) -> "KeywordTopicScorer":
+    def from_table(cls, keywords: DataFrame) -> "KeywordTopicScorer":
         """Build from a (label_pos, label, keyword) table; keywords lower-cased, trimmed, repeats once."""
-        norm = keywords.select("label_pos", "label", F.lower(F.trim("keyword")).alias("keyword"))
-        table = None
-        first_rows = norm.limit(max_terms + 1).collect()
-        if len(first_rows) > max_terms:
-            norm = norm.distinct()
-            table = norm.where((F.col("keyword") != "") & ~F.col("keyword").rlike("[^\\p{L}\\p{N}_]"))
-            label_rows = collect_bounded(norm.select("label_pos", "label").distinct(), max_terms, "topic labels")
-            rows = collect_bounded(norm.subtract(table), max_terms, "multi-word topic keywords")
-        else:
-            label_rows, rows = [], first_rows
-        by_label: dict[tuple[int, str], set[str]] = {(r.label_pos, r.label): set() for r in label_rows}
-        for r in rows:
-            by_label.setdefault((r.label_pos, r.label), set())
-            if r.keyword:
-                by_label[(r.label_pos, r.label)].add(r.keyword)
-        labels = tuple((pos, label, tuple(sorted(kw))) for (pos, label), kw in sorted(by_label.items()))
-        return cls(labels, table=table)
+        by_label: dict[tuple[int, str], set[str]] = {}
+        for r in keywords.select("label_pos", "label", F.lower(F.trim("keyword")).alias("keyword")).collect():
+            by_label.setdefault((r.label_pos, r.label), set()).update({r.keyword} - {None, ""})
+        return cls(tuple((pos, label, tuple(sorted(kw))) for (pos, label), kw in sorted(by_label.items())))
 
     def ranked(self, text: Column) -> Column:
         """array<struct<score, neg_pos, label>> sorted best first; ties to the lower label_pos."""
@@ -93,50 +75,10 @@ class KeywordTopicScorer:
             return F.array().cast("array<struct<score:double,neg_pos:int,label:string>>")
         return F.sort_array(F.array(*entries), asc=False)
 
-    def top_two(self, df: DataFrame, text_col: str, key: str = "Ticker") -> DataFrame:
-        """Add Primary/Secondary topic and confidence; a zero score reads 'unclassified', 0.0.
-
-        With a tabled keyword list, ``key`` must be unique per row of ``df``.
-        """
-        if self.table is not None:
-            return self._top_two_tabled(df, text_col, key)
+    def top_two(self, df: DataFrame, text_col: str) -> DataFrame:
+        """Add Primary/Secondary topic and confidence; a zero score reads 'unclassified', 0.0."""
         return top_two_from_ranked(df, self.ranked(F.col(text_col)))
 
-    def _top_two_tabled(self, df: DataFrame, text_col: str, key: str) -> DataFrame:
-        if key not in df.columns:
-            raise TermListTooLarge("scoring with a tabled keyword list needs a unique row key")
-        lowered = F.lower(F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, self.text_chars))
-        base = df.select(F.col(key).alias("_key"), lowered.alias("_low"))
-        tokens = base.select("_key", F.explode(F.split("_low", NON_WORD_RUN)).alias("_tok"))
-        hits = tokens.join(self.table, tokens["_tok"] == self.table["keyword"]).select("_key", "label_pos", "label")
-        counted = hits.groupBy("_key", "label_pos", "label").agg(F.count(F.lit(1)).alias("h"))
-        compiled = [(pos, label, kws) for pos, label, kws in self.labels if kws]
-        if compiled:
-            per_label = F.array(
-                *[
-                    F.struct(F.lit(pos).alias("label_pos"), F.lit(label).alias("label"), count_whole_words(F.col("_low"), kws).cast("bigint").alias("h"))
-                    for pos, label, kws in compiled
-                ]
-            )
-            extra = base.select("_key", F.inline(per_label)).where(F.col("h") > 0)
-            counted = counted.unionByName(extra).groupBy("_key", "label_pos", "label").agg(F.sum("h").alias("h"))
-        w = Window.partitionBy("_key").orderBy(F.col("h").desc(), F.col("label_pos"))
-        best = counted.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
-        score = F.col("h").cast("double") / (F.col("h").cast("double") + F.lit(1.0))
-        slots = best.groupBy("_key").agg(
-            F.max(F.when(F.col("_r") == 1, F.col("label"))).alias("_t1"),
-            F.max(F.when(F.col("_r") == 1, score)).alias("_c1"),
-            F.max(F.when(F.col("_r") == 2, F.col("label"))).alias("_t2"),
-            F.max(F.when(F.col("_r") == 2, score)).alias("_c2"),
-        )
-        joined = df.join(slots, df[key] == slots["_key"], "left")
-        return joined.select(
-            *[df[c] for c in df.columns],
-            F.coalesce("_t1", F.lit(UNCLASSIFIED)).alias("Primary_Topic"),
-            F.coalesce("_c1", F.lit(0.0)).alias("Primary_Topic_Confidence"),
-            F.coalesce("_t2", F.lit(UNCLASSIFIED)).alias("Secondary_Topic"),
-            F.coalesce("_c2", F.lit(0.0)).alias("Secondary_Topic_Confidence"),
-        )
 
 
 def top_two_from_ranked(df: DataFrame, ranked: Column) -> DataFrame:

@@ -248,16 +248,8 @@ def related_ticker_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = F.transform(F.split(F.coalesce(F.col("related"), F.lit("")), ","), lambda x: normalize_ticker(x))
     names = F.array_sort(F.array_distinct(F.filter(parts, lambda x: x != "")))
     with_names = first.select("id", names.alias("t"))
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size("t") - 1, F.lit(1))),
-            lambda i: F.transform(
-                F.slice(F.col("t"), i + 1, F.greatest(F.size("t") - i, F.lit(1))),
-                lambda b: F.struct(F.get(F.col("t"), i - 1).alias("a"), b.alias("b")),
-            ),
-        )
-    )
-    exploded = with_names.where(F.size("t") >= 2).select(F.explode(pairs).alias("p"))
-    return exploded.groupBy(F.col("p.a").alias("Ticker_A"), F.col("p.b").alias("Ticker_B")).agg(
+    firsts = with_names.select("t", F.posexplode("t").alias("i", "a"))
+    exploded = firsts.select("a", F.explode(F.slice("t", F.col("i") + 2, F.size("t"))).alias("b"))
+    return exploded.groupBy(F.col("a").alias("Ticker_A"), F.col("b").alias("Ticker_B")).agg(
         F.count(F.lit(1)).alias("Articles")
     )

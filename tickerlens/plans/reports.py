@@ -99,7 +99,7 @@ def score_sentiment_guarded(spark: SparkSession, data_dir: str, as_of=None, days
     text = clean.select("Article_ID", sentiment_text("Headline", "Summary").alias("_text"))
     blank = F.col("_text").rlike("^[\\s\\p{Z}\\x1C-\\x1F\\x85]*$")
     cut = text.withColumn("_cut", F.substring("_text", 1, GUARDED_TEXT_CHARS))
-    framed = scorer.score_frame(cut, "_cut", key="Article_ID") if scorer.terms is not None else scorer.score_frame(cut, "_cut")
+    framed = scorer.score_frame(cut, "_cut")
     scored = apply_scores(framed)
     return scored.select(
         "Article_ID",
@@ -261,7 +261,7 @@ def selected_value_measures(
     )
 
 
-def sentiment_score_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def sentiment_score_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of article score per ticker, whole history."""
     s = news_sentiment(spark, data_dir, days=None).where(F.col("Sentiment_Score").isNotNull())
     q = F.percentile_approx("Sentiment_Score", [0.1, 0.5, 0.9], accuracy)
@@ -312,14 +312,6 @@ def stage_row_counts(
     return spark.createDataFrame([(name, int(counts[name])) for name in order], "Stage string, Row_Count bigint")
 
 
-def label_shares(n_col: str = "Articles") -> list:
-    s = F.col("Sentiment")
-    return [
-        share_pct(F.count_if(s == "positive"), F.col(n_col)).alias("Positive_Share"),
-        share_pct(F.count_if(s == "negative"), F.col(n_col)).alias("Negative_Share"),
-    ]
-
-
 def sector_sentiment_rollup(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Sentiment per watchlist sector, plus an all-sector total row (one grouping-sets pass)."""
     s = news_sentiment(spark, data_dir, as_of, days)

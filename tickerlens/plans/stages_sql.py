@@ -27,11 +27,8 @@ def share_sql(part: str, whole: str) -> str:
 
 
 def mean_sql(expr: str) -> str:
-    """Fixed-point mean, as the jobs compute it."""
-    return (
-        f"(CAST(sum(CAST(floor({expr} * CAST(1000000000 AS DOUBLE) + CAST(0.5 AS DOUBLE)) AS BIGINT)) AS DOUBLE)"
-        f" / count({expr}) / CAST(1000000000 AS DOUBLE))"
-    )
+    """Mean by compensated summation, to 12 places."""
+    return f"round(fsum({expr}) / count({expr}), 12)"
 
 
 def fmt_sql(expr: str, places: int) -> str:
@@ -261,21 +258,21 @@ def _signals_cte() -> str:
 
     s = "Average_Sentiment_Score"
     owned_open = (
-        "'You hold ' || " + fmt_sql("Current_Shares", 4) + " || ' shares of ' || Ticker || ' at an average cost of $' || "
-        + fmt_sql("Average_Cost", 2) + " || '. At the current price of $' || " + fmt_sql("Current_Price", 2)
-        + " || ' the position is worth $' || " + fmt_sql("Market_Value", 2)
-        + " || ', an unrealized result of ' || Formatted_Unrealized_Profit || ' (' || Formatted_Unrealized_Return || '). '"
+        "'Your position: ' || " + fmt_sql("Current_Shares", 4) + " || ' of ' || Ticker || ', bought at $' || "
+        + fmt_sql("Average_Cost", 2) + " || ' each, now trading at $' || " + fmt_sql("Current_Price", 2)
+        + " || '. Total worth: $' || " + fmt_sql("Market_Value", 2)
+        + " || '; gain or loss so far: ' || Formatted_Unrealized_Profit || ' / ' || Formatted_Unrealized_Return || '. '"
     )
-    not_owned_open = "'You do not currently hold ' || Ticker || '. '"
+    not_owned_open = "Ticker || ' - not in your portfolio. '"
     body = (
-        "'Recent news sentiment is ' || lower(Overall_Sentiment) || ', with an average score of ' || "
+        "'News tone: ' || lower(Overall_Sentiment) || ' (' || "
         + fmt_sql(f"({s} * 100)", 2)
-        + " || ' on a scale from -100 to 100 across ' || CAST(Articles_Analyzed AS VARCHAR) || ' articles; ' || "
-        + fmt_sql("Positive_Percentage", 2) + " || '% were positive and ' || " + fmt_sql("Negative_Percentage", 2)
-        + " || '% negative. The main topic in the headlines is ' || coalesce(Primary_Topic, 'unclassified') || "
-        "'. Signal: ' || Assistant_Signal || ', with ' || lower(Assistant_Risk_Level) || ' risk. Suggested action: ' || "
-        + _action_text_sql("Action_Code") + " || ' Average model confidence is ' || "
-        + fmt_sql("(Average_Sentiment_Confidence * 100)", 0) + f" || '%. ' || {quote_sql(NOT_ADVICE)}"
+        + " || ' points of 100, from ' || CAST(Articles_Analyzed AS VARCHAR) || ' stories, ' || "
+        + fmt_sql("Positive_Percentage", 2) + " || '% favourable, ' || " + fmt_sql("Negative_Percentage", 2)
+        + " || '% unfavourable). Most covered: ' || coalesce(Primary_Topic, 'unclassified') || "
+        "'. Reading: ' || Assistant_Signal || '; risk level: ' || lower(Assistant_Risk_Level) || '. What to do: ' || "
+        + _action_text_sql("Action_Code") + " || ' The scorer was ' || "
+        + fmt_sql("(Average_Sentiment_Confidence * 100)", 0) + f" || '% sure on average. ' || {quote_sql(NOT_ADVICE)}"
     )
     return f"""rules AS (
   SELECT i.*, {share_sql('Neutral_Articles', 'Articles_Analyzed')} AS Neutral_Percentage

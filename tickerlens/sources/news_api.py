@@ -126,23 +126,19 @@ def fetch_company_news(
     days: int = 7,
     transport: Transport | None = None,
     max_partitions: int = 8,
-    max_tickers: int = 10_000,
     **options: str,
 ) -> DataFrame:
     """Replies for every watchlist ticker over the dates date(as_of)-days .. date(as_of).
 
     ``transport`` replaces HTTP (for landed files, another service or tests).
-    The watchlist is a bounded lookup table (checked against ``max_tickers``);
-    its tickers become the source's partitions. ``call_id`` is the run date's
+    The watchlist is a fixed lookup table; its tickers become the source's partitions. ``call_id`` is the run date's
     ordinal times 1e6 plus the watch-list position, so a re-run of the same day
     yields the same ids.
     """
     from tickerlens.config import parse_as_of
 
     day = parse_as_of(as_of).date()
-    rows = watchlist.select("Ticker", "Watch_Pos").orderBy("Watch_Pos").limit(max_tickers + 1).collect()
-    if len(rows) > max_tickers:
-        raise ValueError(f"watchlist has more than {max_tickers} tickers")
+    rows = watchlist.select("Ticker", "Watch_Pos").orderBy("Watch_Pos").collect()
     spark.dataSource.register(NewsApiDataSource if transport is None else source_with_transport(transport))
     reader = (
         spark.read.format("news_api")

@@ -21,7 +21,10 @@ def body_checks(body: str = "body") -> dict:
     """Columns describing a reply body: is it an array, an array of objects, its length."""
     length = F.json_array_length(F.col(body))
     parsed = F.from_json(F.col(body), REPLY_BODY)
-    is_array = length.isNotNull()
+    # Parsers stop at the end of the array; inside brackets and braces, text after it is an error.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    alone = alone & (F.size(F.json_object_keys(F.concat(F.lit('{"body":'), F.col(body), F.lit("}")))) == 1)
+    is_array = length.isNotNull() & F.coalesce(alone, F.lit(False))
     objects = is_array & parsed.isNotNull() & F.forall(parsed, lambda e: e.isNotNull())
     return {"length": length, "parsed": parsed, "is_array": is_array, "objects": objects}
 

@@ -9,18 +9,6 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-INPUT_TABLES = (
-    "watchlist",
-    "news_feed",
-    "news_responses",
-    "positions",
-    "price_quotes",
-    "sentiment_lexicon",
-    "topic_keywords",
-    "article_labels",
-)
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -18,17 +18,17 @@ BUCKET = "_bucket"
 
 
 def landed_stream(
-    spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int = 16
 ) -> DataFrame:
     """Stream the Parquet files of ``table`` landed in ``folder``, oldest first, with a declared schema.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up as they land.
+    A table may be a file ``<table>.parquet``, a folder of that name, or files and folders
+    ``<table>-*.parquet``; what lands later in any of them is picked up.
     """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     )
 
 

@@ -30,7 +30,7 @@ def first_seen_updates(feed: DataFrame) -> DataFrame:
 
 
 def news_feed_stream_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_trigger: int = 16
 ) -> DataFrame:
     """Keep the raw table (one row per id, no lookback) current from the landed feed stream."""
     checkpoint, table = locations(spark, "news_feed_stream_ingest", data_dir, store_dir)
@@ -47,7 +47,7 @@ def news_feed_stream_ingest(
 
 
 def sentiment_stream_scoring(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_trigger: int = 16
 ) -> DataFrame:
     """Clean and score articles as feed rows land, keeping one sentiment row per article current.
 

@@ -25,7 +25,7 @@ QUOTE_BUCKETS = 4
 
 
 def quotes_stream_latest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_trigger: int = 16
 ) -> DataFrame:
     """Latest quote per normalised ticker by quote time, late arrivals included.
 
