@@ -25,7 +25,7 @@ from tickerlens.llm.byte_bpe import ship
 from tickerlens.llm.common import keep, slices, texts_of
 
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 NUMBERING_GROUPS = 256
 
 
