@@ -74,6 +74,10 @@ def test_sentiment_upsert_rerun_and_deletes(spark, tmp_dir):
     assert stats["upserted"] >= 1
     again = incremental.upsert_sentiment(spark, full, lex, store, "2026-01-01 23:59:59")
     assert again["upserted"] == 0 and again["deleted"] == 0
+    other = LexiconScorer(("strong",), ("warns", "weak", "growth"))
+    assert incremental.upsert_sentiment(spark, full, other, store, "2026-01-01 23:59:59")["upserted"] == full.count()
+    rescored, rebuilt = spark.read.parquet(store), score_articles(full, other)
+    assert canonical(rescored.select(keep).collect()) == canonical(rebuilt.select(keep).collect())
     shrink = full.where(F.col("Article_ID") != 1)
     incremental.upsert_sentiment(spark, shrink, lex, store, "2026-01-02 23:59:59")
     assert sorted(r.Article_ID for r in spark.read.parquet(store).collect()) == sorted(
@@ -93,6 +97,10 @@ def test_intelligence_refresh_is_path_independent(spark, tmp_dir):
     got = spark.read.parquet(path).drop("Generated_At")
     want = build_intelligence(s2, kw).drop("Generated_At")
     assert canonical(got.collect()) == canonical(want.select(got.columns).collect())
+    changed = KeywordTopicScorer(((1, "strength", ("strong", "growth")), (2, "warnings", ("warns",))))
+    incremental.refresh_intelligence(spark, s2, changed, path, "2025-12-31 23:59:59")
+    want = build_intelligence(s2, changed).drop("Generated_At")
+    assert canonical(spark.read.parquet(path).select(want.columns).collect()) == canonical(want.collect())
 
 
 def test_feed_stream_handles_late_files_and_restart(spark, tmp_dir):

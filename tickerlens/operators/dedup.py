@@ -47,3 +47,13 @@ def last_per_key(
     keep = [c for c in (keep or df.columns) if c not in keys]
     picked = F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(*_cols(order)))
     return df.groupBy(*keys).agg(picked.alias(_PICK)).select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in keep])
+
+
+def with_total_marker(df: DataFrame) -> DataFrame:
+    """``df`` and one more row of nulls, so that a total over all groups exists without rows too.
+
+    ``is_row`` is true for the rows of ``df`` and null for the added one; count it
+    instead of rows, and leave out groups where it is 0.
+    """
+    marker = df.sparkSession.range(1).select(F.lit(None).cast("boolean").alias("is_row"))
+    return df.withColumn("is_row", F.lit(True)).unionByName(marker, allowMissingColumns=True)

@@ -15,8 +15,9 @@ from either backend's probabilities in the same way.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -95,6 +96,12 @@ def predictions_to_scores(prediction: Iterable[dict]) -> dict:
     return scores
 
 
+def scorer_version(scorer) -> str:
+    """A hash of a scorer's settings, such as its word lists; a model counts by its name."""
+    settings = [(f.name, getattr(scorer, f.name)) for f in fields(scorer)]
+    return hashlib.sha256(repr([s for s in settings if not callable(s[1])]).encode()).hexdigest()
+
+
 _MODEL_CACHE: dict[str, Callable] = {}
 
 

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlens.config import FETCH_ORDER, parse_as_of, parse_date
+from tickerlens.config import FETCH_ORDER, parse_as_of, parse_date, window_bounds
 from tickerlens.functions.numeric import exact_mean, fixed_point, mean_from_fixed, share_pct
 from tickerlens.functions.rules import ticker_risk, ticker_signal
 from tickerlens.functions.text import normalize_text, normalize_ticker, sentiment_text
@@ -51,21 +51,27 @@ def ticker_sentiment_trend(spark: SparkSession, data_dir: str, window_days: int
     """Rolling 7-day article count and mean score per ticker, for every date of its history."""
     daily = _daily(news_sentiment(spark, data_dir, days=None))
     spread = daily.select(
-        "Ticker", F.explode(F.sequence(F.col("d"), F.date_add("d", window_days - 1))).alias("Trend_Date"), "n", "scored", "fsum"
-    )
-    rolling = spread.groupBy("Ticker", "Trend_Date").agg(
-        F.sum("n").alias("Rolling_Articles"), F.sum("scored").alias("_scored"), F.sum("fsum").alias("_fsum")
-    )
-    span = daily.groupBy("Ticker").agg(F.min("d").alias("first"), F.max("d").alias("last"))
-    calendar = span.select("Ticker", F.explode(F.sequence("first", "last")).alias("Trend_Date"))
-    day = daily.select("Ticker", F.col("d").alias("Trend_Date"), F.col("n").alias("Day_Articles"))
-    out = calendar.join(rolling, ["Ticker", "Trend_Date"], "left").join(day, ["Ticker", "Trend_Date"], "left")
-    return out.select(
+        "Ticker", "d", F.explode(F.sequence(F.col("d"), F.date_add("d", window_days - 1))).alias("date"), "n", "scored", "fsum"
+    )
+    rolling = spread.groupBy("Ticker", "date").agg(
+        F.sum(F.when(F.col("d") == F.col("date"), F.col("n")).otherwise(0)).alias("day"),
+        F.sum("n").alias("rolling"),
+        mean_from_fixed(F.sum("fsum"), F.sum("scored")).alias("mean"),
+    )
+    # A ticker has one row for each date here. Dates that no window covers are filled in
+    # between a row and the next one; what follows its last day with articles is left out.
+    ticker = Window.partitionBy("Ticker")
+    until = F.date_sub(F.lead("date").over(ticker.orderBy("date")), 1)
+    last = F.max(F.when(F.col("day") > 0, F.col("date"))).over(ticker)
+    dated = rolling.select("*", F.coalesce(until, "date").alias("until"), last.alias("last")).where("date <= last")
+    filled = dated.withColumn("Trend_Date", F.explode(F.sequence("date", "until")))
+    covered = F.col("Trend_Date") == F.col("date")
+    return filled.select(
         "Ticker",
         "Trend_Date",
-        F.coalesce("Day_Articles", F.lit(0)).cast("bigint").alias("Day_Articles"),
-        F.coalesce("Rolling_Articles", F.lit(0)).cast("bigint").alias("Rolling_Articles"),
-        mean_from_fixed(F.col("_fsum"), F.col("_scored")).alias("Rolling_Mean_Score"),
+        F.when(covered, F.col("day")).otherwise(0).alias("Day_Articles"),
+        F.when(covered, F.col("rolling")).otherwise(0).alias("Rolling_Articles"),
+        F.when(covered, F.col("mean")).alias("Rolling_Mean_Score"),
     )
 
 
@@ -137,7 +143,8 @@ def signal_history(
     Equivalent to running the raw, clean, sentiment and intelligence stages for
     ``as_of = D 23:59:59`` with a ``days`` lookback, for every D, in one job:
 
-    * each feed row is normalised and scored once;
+    * copies of an article with the same publication day fall in the same snapshots, so
+      only the first of them in fetch order is normalised and scored;
     * a dated row is copied to the ``days + 1`` snapshots whose window holds it;
     * per (D, id) the first row in fetch order wins, as in stage 1;
     * an id's best undated row (a null time passes every window) beats the dated
@@ -147,32 +154,40 @@ def signal_history(
     rows = feed.where(F.col("id").isNotNull()).select(
         "id",
         "datetime",
+        "Ticker",
+        "headline",
+        "summary",
+        F.struct(*FETCH_ORDER).alias("ord"),
+    )
+    undated = rows.where(F.col("datetime").isNull()).groupBy("id").agg(F.min("ord").alias("undated_ord"))
+    lo, hi = window_bounds(parse_as_of(end), (end - start).days + days)
+    dated = rows.where((F.col("datetime") >= lo) & (F.col("datetime") < hi))
+    dated = dated.withColumn("day", F.date_from_unix_date(F.floor(F.col("datetime") / 86400).cast("int")))
+    dated = first_per_key(dated, ["id", "day"], ["ord"], keep=["ord", "Ticker", "headline", "summary"]).select(
+        "id",
+        "day",
+        "ord",
         normalize_ticker("Ticker").alias("Ticker"),
         normalize_text("headline").alias("Headline"),
         normalize_text("summary").alias("Summary"),
-        F.struct(*FETCH_ORDER).alias("ord"),
     )
-    undated = rows.where(F.col("datetime").isNull()).groupBy("id").agg(F.min("ord").alias("undated_ord"))
-    dated = rows.where(F.col("datetime").isNotNull())
     text = sentiment_text("Headline", "Summary")
     scored = apply_scores(scorer.score_frame(dated.withColumn("_text", text), "_text").drop("_text"))
-    pub_day = F.date_from_unix_date(F.floor(F.col("datetime") / 86400).cast("int"))
-    first_snap = F.greatest(pub_day, F.lit(start))
-    last_snap = F.least(F.date_add(pub_day, days), F.lit(end))
-    spread = scored.where(first_snap <= last_snap).select(
-        F.explode(F.sequence(first_snap, last_snap)).alias("Snapshot_Date"),
+    snapshots = F.sequence(F.greatest("day", F.lit(start)), F.least(F.date_add("day", days), F.lit(end)))
+    spread = scored.select(
+        F.explode(snapshots).alias("Snapshot_Date"),
         "id",
         "ord",
         "Ticker",
-        "Headline",
+        F.isnotnull("Headline").alias("has_headline"),
         "Sentiment",
         "Sentiment_Score",
     )
-    winners = first_per_key(spread, ["Snapshot_Date", "id"], ["ord"], keep=["ord", "Ticker", "Headline", "Sentiment", "Sentiment_Score"])
+    winners = first_per_key(spread, ["Snapshot_Date", "id"], ["ord"], keep=["ord", "Ticker", "has_headline", "Sentiment", "Sentiment_Score"])
     kept = (
         winners.join(undated, "id", "left")
         .where(F.col("undated_ord").isNull() | (F.col("ord") < F.col("undated_ord")))
-        .where(F.col("Ticker").isNotNull() & F.col("Headline").isNotNull())
+        .where(F.col("Ticker").isNotNull() & F.col("has_headline"))
     )
     metrics = kept.groupBy("Snapshot_Date", "Ticker").agg(
         F.count(F.lit(1)).alias("Articles_Analyzed"),
@@ -200,7 +215,7 @@ def signal_backfill_daily(
 
 def write_signal_history(history: DataFrame, path: str) -> None:
     """Store history partitioned by snapshot date; re-running a date replaces only that date."""
-    overwrite_partitions(history, path, ["Snapshot_Date"])
+    overwrite_partitions(history.repartition("Snapshot_Date"), path, ["Snapshot_Date"])
 
 
 def signal_changes(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.config import DEFAULT_DAYS
+from tickerlens.operators.dedup import with_total_marker
 from tickerlens.operators.portfolio import (
     assistant_rules,
     keep_largest_lot,
@@ -104,16 +105,17 @@ def portfolio_exposure_by_signal(
 ) -> DataFrame:
     """Owned value and profit per (signal, risk), plus a grand total row, in one grouping-sets pass."""
     owned = portfolio_signals(spark, data_dir, as_of, days).where(F.col("Currently_Owned") == "Yes")
-    agg = owned.groupingSets(
+    values = owned.select("Assistant_Signal", "Assistant_Risk_Level", "Market_Value", "Unrealized_Profit")
+    agg = with_total_marker(values).groupingSets(
         [["Assistant_Signal", "Assistant_Risk_Level"], []], "Assistant_Signal", "Assistant_Risk_Level"
     ).agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("Positions"),
+        F.count("is_row").alias("Positions"),
         F.sum("Market_Value").alias("Market_Value"),
         F.sum("Unrealized_Profit").alias("Unrealized_Profit"),
     )
     total = F.max(F.when(F.col("_g") != 0, F.col("Market_Value"))).over(Window.partitionBy())
     share = F.when(total != 0, F.try_divide(F.col("Market_Value"), total) * 100)
-    return agg.select(
+    return agg.where("_g <> 0 OR Positions > 0").select(
         "Assistant_Signal", "Assistant_Risk_Level", "Positions", "Market_Value", "Unrealized_Profit", share.alias("Value_Share")
     )

@@ -23,7 +23,7 @@ from tickerlens.operators.articles import RAW_PAYLOAD, raw_columns
 from tickerlens.operators.dedup import first_per_key
 from tickerlens.operators.intelligence import build_intelligence
 from tickerlens.operators.merge import merge_partitions, read_if_exists
-from tickerlens.operators.scoring import score_articles
+from tickerlens.operators.scoring import score_articles, scorer_version
 from tickerlens.plans.stages import news_clean, news_sentiment, sentiment_scorer, topic_scorer
 from tickerlens.session import store_root
 from tickerlens.sources.tables import read_table
@@ -172,23 +172,23 @@ def upsert_sentiment(
     """Score new or changed clean articles and upsert them; delete stored articles no longer clean.
 
     A row counts as changed when any clean column other than Processed_At
-    differs (a change of headline or summary is what triggers rescoring; other
-    differences only refresh the row). The table is partitioned by
+    differs, or when another scorer or word list scored it. The table is partitioned by
     Published_Date, so a daily run rewrites only the dates it touches.
     """
+    version = F.lit(scorer_version(scorer))
     stored = read_if_exists(spark, path)
     if stored is None:
         changed = clean
         deleted = None
     else:
-        old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in _COMPARED])
+        old = stored.select("Scorer_Version", *[F.col(c).alias(f"_old_{c}") for c in _COMPARED])
         j = clean.join(old, clean["Article_ID"] == old["_old_Article_ID"], "left")
-        same = F.lit(True)
+        same = F.col("Scorer_Version") == version
         for c in _COMPARED:
             same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
         changed = j.where(F.col("_old_Article_ID").isNull() | ~same).select(*clean.columns)
         deleted = stored.select("Article_ID").join(clean.select("Article_ID"), "Article_ID", "left_anti")
-    scored = score_articles(changed, scorer, as_of)
+    scored = score_articles(changed, scorer, as_of).withColumn("Scorer_Version", version)
     return merge_partitions(spark, path, scored, ["Article_ID"], "Published_Date", deleted)
 
 
@@ -196,7 +196,7 @@ def sentiment_incremental_upsert(
     spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS, store_dir: str | None = None
 ) -> DataFrame:
     """Upsert the current clean articles' scores into the stored sentiment table and return it."""
-    path = store_dir or _default_store(spark, "sentiment_incremental", data_dir)
+    path = store_dir or _default_store(spark, "sentiment_by_scorer", data_dir)
     stats = upsert_sentiment(spark, news_clean(spark, data_dir, as_of, days), sentiment_scorer(spark, data_dir), path, as_of)
     log.info("sentiment upsert: %s", stats)
     return spark.read.parquet(path).select(*schemas.names(schemas.SENTIMENT))
@@ -209,9 +209,12 @@ _FINGERPRINT = T.StructType(
 )
 
 
-def article_fingerprints(sentiment: DataFrame) -> DataFrame:
-    """Per ticker: article count and an order-independent hash of its articles' stage-4 inputs."""
-    h = F.xxhash64("Article_ID", "Published_At", "Headline", "Sentiment", "Sentiment_Score", "Confidence")
+def article_fingerprints(sentiment: DataFrame, version: str) -> DataFrame:
+    """Per ticker: article count and an order-independent hash of its articles' stage-4 inputs.
+
+    ``version`` is that of the topic scorer: when it changes, so do all hashes.
+    """
+    h = F.xxhash64(F.lit(version), "Article_ID", "Published_At", "Headline", "Sentiment", "Sentiment_Score", "Confidence")
     return sentiment.groupBy("Ticker").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("fp"))
 
 
@@ -221,12 +224,12 @@ def refresh_intelligence(
     """Recompute only touched tickers and merge them into the intelligence table at ``path``.
 
     A ticker is touched when its article fingerprint differs from the one stored
-    with the last run. The table holds one row per ticker, so it is rewritten
+    with the last run, as all do when the topic keywords change. The table holds one row per ticker, so it is rewritten
     whole (after a checkpoint); the fingerprints are written after it, so a stop
     in between only makes the next run recompute those tickers again.
     """
     fp_path = f"{path.rstrip('/')}_fingerprints"
-    now = article_fingerprints(sentiment).checkpoint()
+    now = article_fingerprints(sentiment, scorer_version(topics)).checkpoint()
     before = read_if_exists(spark, fp_path)
     stored = read_if_exists(spark, path)
     if before is None or stored is None:

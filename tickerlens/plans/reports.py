@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.config import DEFAULT_DAYS, GUARDED_TEXT_CHARS
-from tickerlens.functions.numeric import exact_mean, share_pct
+from tickerlens.functions.numeric import exact_mean, fixed_point, mean_from_fixed, share_pct
 from tickerlens.functions.text import normalize_ticker, sentiment_text
+from tickerlens.operators.articles import build_clean, build_raw
+from tickerlens.operators.dedup import with_total_marker
 from tickerlens.operators.intelligence import ticker_metrics as metrics_of
 from tickerlens.operators.portfolio import assistant_rules, with_actions
-from tickerlens.operators.scoring import apply_scores
+from tickerlens.operators.scoring import apply_scores, score_articles
 from tickerlens.operators.topics import headline_digest, ticker_topics as topics_of
 from tickerlens.plans.stages import (
     news_clean,
@@ -287,7 +289,10 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.collect_list("votes").alias("_all"),
     )
     unique_top = ranked.where(F.size(F.filter("_all", lambda v: v == F.col("top"))) == 1)
-    scored = news_sentiment(spark, data_dir, days=None).select(F.col("Article_ID").alias("id"), "Sentiment")
+    # All rows of an article are labelled or none, so the others can go before deduplication.
+    feed = read_table(spark, data_dir, "news_feed").join(labels.select("id"), "id", "left_semi")
+    clean = build_clean(build_raw(feed, days=None))
+    scored = score_articles(clean, sentiment_scorer(spark, data_dir)).select(F.col("Article_ID").alias("id"), "Sentiment")
     pairs = unique_top.join(scored, "id", "inner").groupBy("Human_Label", F.col("Sentiment").alias("Scorer_Label")).agg(
         F.count(F.lit(1)).alias("Articles")
     )
@@ -316,16 +321,16 @@ def sector_sentiment_rollup(spark: SparkSession, data_dir: str, as_of=None, days
     """Sentiment per watchlist sector, plus an all-sector total row (one grouping-sets pass)."""
     s = news_sentiment(spark, data_dir, as_of, days)
     watch = read_table(spark, data_dir, "watchlist").select("Ticker", "sector")
-    joined = s.join(watch, "Ticker", "inner")
-    agg = joined.rollup("sector").agg(
+    joined = s.join(watch, "Ticker", "inner").select("sector", "Ticker", "Sentiment", "Sentiment_Score")
+    agg = with_total_marker(joined).rollup("sector").agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("Articles"),
+        F.count("is_row").alias("Articles"),
         F.count_distinct("Ticker").alias("Tickers"),
         exact_mean("Sentiment_Score").alias("Mean_Score"),
         F.count_if(F.col("Sentiment") == "positive").alias("_pos"),
         F.count_if(F.col("Sentiment") == "negative").alias("_neg"),
     )
-    return agg.select(
+    return agg.where("_g <> 0 OR Articles > 0").select(
         F.when(F.col("_g") == 0, "sector").otherwise("all").alias("Level"),
         "sector",
         "Articles",
@@ -358,17 +363,17 @@ def source_sentiment_summary(spark: SparkSession, data_dir: str, as_of=None, day
 
 def topic_sentiment_summary(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
     """Per primary topic: tickers, their article volume, article-level mean score and mean topic confidence."""
-    intel = ticker_intelligence(spark, data_dir, as_of, days)
-    per_topic = intel.groupBy("Primary_Topic").agg(
+    s = news_sentiment(spark, data_dir, as_of, days)
+    sums = s.groupBy("Ticker").agg(
+        F.count(F.lit(1)).alias("n"), F.count("Sentiment_Score").alias("scored"), F.sum(fixed_point("Sentiment_Score")).alias("total")
+    )
+    topics = topics_of(headline_digest(s), topic_scorer(spark, data_dir))
+    return sums.join(topics, "Ticker", "left").groupBy("Primary_Topic").agg(
         F.count(F.lit(1)).alias("Tickers"),
-        F.sum("Articles_Analyzed").alias("Articles"),
+        F.sum("n").alias("Articles"),
+        mean_from_fixed(F.sum("total"), F.sum("scored")).alias("Mean_Score"),
         exact_mean("Primary_Topic_Confidence").alias("Mean_Topic_Confidence"),
     )
-    articles = news_sentiment(spark, data_dir, as_of, days).join(intel.select("Ticker", "Primary_Topic"), "Ticker")
-    scores = articles.groupBy("Primary_Topic").agg(exact_mean("Sentiment_Score").alias("Mean_Score"))
-    return per_topic.join(scores, "Primary_Topic", "left").select(
-        "Primary_Topic", "Tickers", "Articles", "Mean_Score", "Mean_Topic_Confidence"
-    )
 
 
 def publication_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,9 +90,12 @@ def positions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_positions(read_table(spark, data_dir, "positions"))
 
 
-def portfolio_signals(spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS) -> DataFrame:
+def portfolio_signals(
+    spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS, scorer=None, topics=None
+) -> DataFrame:
     """Stage 5: assistant signals, advice and explanations per ticker with news."""
-    return build_signals(ticker_intelligence(spark, data_dir, as_of, days), positions_load(spark, data_dir), as_of)
+    intelligence = ticker_intelligence(spark, data_dir, as_of, days, scorer, topics)
+    return build_signals(intelligence, positions_load(spark, data_dir), as_of)
 
 
 STAGE_TABLES = ("news_raw", "news_clean", "news_sentiment", "ticker_intelligence", "portfolio_signals")
@@ -104,22 +107,16 @@ def refresh_location(spark: SparkSession, data_dir: str, as_of: _dt.datetime, da
     return f"{store_root(spark)}/refresh/{key}"
 
 
-def _store(df: DataFrame, path: str, name: str, with_schema: bool = True) -> int:
-    """Write a stage table by full replacement and return its row count, observed during the write."""
-    obs = Observation(f"rows_{name}")
-    schema = schemas.STAGE_SCHEMAS[name] if with_schema else None
-    overwrite_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, schema=schema, name=name)
-    rows = int(obs.get["rows"])
-    log.info("stage %s: %d rows", name, rows)
-    return rows
-
-
 def run_refresh(
     spark: SparkSession,
     data_dir: str,
     as_of=None,
     days: int | None = DEFAULT_DAYS,
     store_dir: str | None = None,
+    scorer=None,
+    topics=None,
+    fmt: str = "parquet",
+    database: str | None = None,
 ) -> dict[str, int]:
     """Run all five stages for one ``as_of``, storing each table by full replacement.
 
@@ -127,34 +124,36 @@ def run_refresh(
     clock, so re-running - also after a stop part-way through - rewrites the same
     tables. A failing stage leaves earlier stage tables complete. Returns the row
     count of each stage and of owned signal rows, as the run log.
+
+    ``scorer`` and ``topics`` replace the word-list scorers, for example by models.
+    Tables are stored in the format ``fmt`` in folders below ``store_dir``, or with
+    ``database`` as the catalog tables ``<database>.<stage>``.
     """
     as_of = parse_as_of(as_of)
     base = (store_dir or refresh_location(spark, data_dir, as_of, days)).rstrip("/")
-    paths = {name: f"{base}/{name}" for name in STAGE_TABLES}
     counts: dict[str, int] = {}
 
+    def store(name: str, df: DataFrame) -> DataFrame:
+        """Store one stage, count its rows while they are written, and return the stored table."""
+        seen = Observation(f"rows_{name}")
+        schema = schemas.STAGE_SCHEMAS[name] if name != "portfolio_signals" else None
+        table = f"{database}.{name}" if database else None
+        overwrite_table(
+            df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{base}/{name}", schema=schema, name=name, fmt=fmt, table=table
+        )
+        counts[name] = int(seen.get["rows"])
+        log.info("stage %s: %d rows", name, counts[name])
+        return spark.table(table) if table else spark.read.format(fmt).load(f"{base}/{name}")
+
     feed = read_table(spark, data_dir, "news_feed")
     log.info("dedup report: %s", dedup_counts(feed, as_of, days).first().asDict())
-    counts["news_raw"] = _store(build_raw(feed, as_of, days), paths["news_raw"], "news_raw")
-
-    raw = spark.read.parquet(paths["news_raw"])
-    counts["news_clean"] = _store(build_clean(raw, as_of), paths["news_clean"], "news_clean")
-
-    clean = spark.read.parquet(paths["news_clean"])
-    scored = score_articles(clean, sentiment_scorer(spark, data_dir), as_of)
-    counts["news_sentiment"] = _store(scored, paths["news_sentiment"], "news_sentiment")
-
-    sentiment = spark.read.parquet(paths["news_sentiment"])
-    intel = build_intelligence(sentiment, topic_scorer(spark, data_dir), as_of)
-    counts["ticker_intelligence"] = _store(intel, paths["ticker_intelligence"], "ticker_intelligence")
-
-    intelligence = spark.read.parquet(paths["ticker_intelligence"])
-    signals = build_signals(intelligence, positions_load(spark, data_dir), as_of)
-    counts["portfolio_signals"] = _store(signals, paths["portfolio_signals"], "portfolio_signals", with_schema=False)
-
-    stored = spark.read.parquet(paths["portfolio_signals"])
-    counts["owned_signals"] = stored.where(F.col("Currently_Owned") == "Yes").count()
-    log.info("refresh %s: %s", base, counts)
+    raw = store("news_raw", build_raw(feed, as_of, days))
+    clean = store("news_clean", build_clean(raw, as_of))
+    sentiment = store("news_sentiment", score_articles(clean, scorer or sentiment_scorer(spark, data_dir), as_of))
+    intelligence = store("ticker_intelligence", build_intelligence(sentiment, topics or topic_scorer(spark, data_dir), as_of))
+    signals = store("portfolio_signals", build_signals(intelligence, positions_load(spark, data_dir), as_of))
+    counts["owned_signals"] = signals.where(F.col("Currently_Owned") == "Yes").count()
+    log.info("refresh %s: %s", database or base, counts)
     return counts
 
 

@@ -24,15 +24,23 @@ def build_session(app_name: str = "tickerlens", master: str | None = None, **con
     return builder.getOrCreate()
 
 
+class SharedFolderMissing(RuntimeError):
+    """The session runs on a cluster and names no shared folder for job state."""
+
+
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when that is unset does it
-    fall back to a folder in the session's warehouse directory, and registers
-    that folder as the checkpoint directory.
+    Uses the cluster's ``spark.checkpoint.dir``. A session on one machine may leave that
+    unset: then it is a folder in the session's warehouse directory, which also becomes
+    the checkpoint directory. On a cluster, where that folder may be local to each
+    machine, the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise SharedFolderMissing("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_tickerlens_state"
         spark.sparkContext.setCheckpointDir(root)

@@ -40,18 +40,19 @@ def classify_replies(responses: DataFrame) -> DataFrame:
     return responses.select("*", c["parsed"].alias("_parsed"), reason.alias("_reason"))
 
 
-def decode_replies(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_replies(responses: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split replies into decoded article rows and a quarantine of unusable replies.
 
     Each element of a usable reply (status 200, body a JSON array of objects)
     becomes one row with the reply's call_id and requested Ticker and its 0-based
     position as Item_Pos. Absent keys and JSON nulls give nulls; extra keys are
-    ignored. The quarantine holds call_id, status and a reason.
+    ignored. ``carry`` names more of the reply's columns to keep. The quarantine holds
+    call_id, status and a reason.
     """
     classified = classify_replies(responses)
     usable = classified.where(F.col("_reason").isNull())
-    rows = usable.select("call_id", "Ticker", F.posexplode("_parsed").alias("Item_Pos", "a")).select(
-        "call_id", "Ticker", F.col("Item_Pos").cast("bigint").alias("Item_Pos"), *[F.col(f"a.{f}").alias(f) for f in ARTICLE_FIELDS]
+    rows = usable.select("call_id", "Ticker", *carry, F.posexplode("_parsed").alias("Item_Pos", "a")).select(
+        "call_id", "Ticker", *carry, F.col("Item_Pos").cast("bigint").alias("Item_Pos"), *[F.col(f"a.{f}").alias(f) for f in ARTICLE_FIELDS]
     )
     quarantine = classified.where(F.col("_reason").isNotNull()).select("call_id", "status", F.col("_reason").alias("reason"))
     return rows, quarantine
@@ -83,16 +84,14 @@ def replies_to_feed(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     position and call. Duplicates stay. A ticker missing from the watchlist sorts
     after every listed one within a run date.
     """
-    rows, _ = decode_replies(responses)
-    calls = responses.select("call_id", F.col("date_to").alias("run_date"), F.col("requested_at").alias("fetched_at"))
-    watch = watchlist.select("Ticker", "Watch_Pos")
-    feed = rows.join(calls, "call_id").join(watch, "Ticker", "left")
+    rows, _ = decode_replies(responses, carry=("date_to", "requested_at"))
+    feed = rows.join(watchlist.select("Ticker", "Watch_Pos"), "Ticker", "left")
     return feed.select(
         *[c for c in ARTICLE_FIELDS],
         "Ticker",
         F.coalesce(F.col("Watch_Pos"), F.lit(2**62)).alias("Watch_Pos"),
         "Item_Pos",
         F.col("call_id").alias("fetch_id"),
-        "run_date",
-        "fetched_at",
+        F.col("date_to").alias("run_date"),
+        F.col("requested_at").alias("fetched_at"),
     )

@@ -43,8 +43,9 @@ def overwrite_table(
     name: str = "table",
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
+    table: str | None = None,
 ) -> None:
-    """Replace the rows of the table stored at ``path``.
+    """Replace the rows of the table stored at ``path``, or of the catalog table ``table`` if it is given.
 
     With ``schema`` the frame is checked against the declared schema first and the
     write is refused on a mismatch, so a replacement cannot silently change the
@@ -55,8 +56,11 @@ def overwrite_table(
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    log.info("wrote %s to %s", name, path)
+    if table:
+        writer.saveAsTable(table)
+    else:
+        writer.save(path)
+    log.info("wrote %s to %s", name, table or path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:

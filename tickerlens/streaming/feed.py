@@ -61,6 +61,7 @@ def sentiment_stream_scoring(
 
     def prepare(batch: DataFrame, _batch_id: int):
         now = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
+        batch = batch.checkpoint()  # upserts and deletes both read it
         clean = build_clean(raw_columns(batch), now)
         scored = score_articles(clean, scorer, now)
         dropped = batch.select(F.col("id").alias("Article_ID")).join(clean.select("Article_ID"), "Article_ID", "left_anti")
