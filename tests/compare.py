@@ -17,6 +17,7 @@ TABLES = (
     "sentiment_lexicon",
     "topic_keywords",
     "article_labels",
+    "scorer_weights",
 )
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tickerlens.config import FETCH_ORDER, parse_as_of, parse_date, window_bounds
 from tickerlens.functions.numeric import exact_mean, fixed_point, mean_from_fixed, share_pct
-from tickerlens.functions.rules import ticker_risk, ticker_signal
+from tickerlens.functions.rules import assistant_risk, assistant_signal, evidence_strength, ticker_risk, ticker_signal
 from tickerlens.functions.text import normalize_text, normalize_ticker, sentiment_text
 from tickerlens.operators.dedup import first_per_key
+from tickerlens.operators.portfolio import load_positions, with_actions
 from tickerlens.operators.scoring import apply_scores
 from tickerlens.plans.stages import news_clean, news_sentiment, sentiment_scorer
 from tickerlens.sources.tables import overwrite_partitions, read_table
@@ -213,6 +214,26 @@ def signal_backfill_daily(
     return signal_history(feed, sentiment_scorer(spark, data_dir), parse_date(start), parse_date(end), days)
 
 
+def portfolio_signals_history(
+    spark: SparkSession, data_dir: str, start=DEFAULT_BACKFILL_START, end=DEFAULT_BACKFILL_END
+) -> DataFrame:
+    """The assistant's signal and advice per ticker as they would have read each day, for the positions as exported."""
+    days = signal_backfill_daily(spark, data_dir, start, end)
+    n, s = F.col("Articles_Analyzed"), F.col("Average_Sentiment_Score")
+    pos, neg = F.col("Positive_Percentage"), F.col("Negative_Percentage")
+    rules = days.select(
+        "Snapshot_Date",
+        "Ticker",
+        "Articles_Analyzed",
+        "Average_Sentiment_Score",
+        assistant_signal(s, pos, neg, n).alias("Assistant_Signal"),
+        assistant_risk(s, neg).alias("Assistant_Risk_Level"),
+        evidence_strength(n).alias("Evidence_Strength"),
+    )
+    positions = load_positions(read_table(spark, data_dir, "positions")).select("Ticker", "Current_Shares", "Unrealized_Profit")
+    return with_actions(rules.join(positions, "Ticker", "left").select(*rules.columns, "Current_Shares", "Unrealized_Profit"))
+
+
 def write_signal_history(history: DataFrame, path: str) -> None:
     """Store history partitioned by snapshot date; re-running a date replaces only that date."""
     overwrite_partitions(history.repartition("Snapshot_Date"), path, ["Snapshot_Date"])

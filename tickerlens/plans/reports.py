@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tickerlens.operators.intelligence import ticker_metrics as metrics_of
 from tickerlens.operators.portfolio import assistant_rules, with_actions
 from tickerlens.operators.scoring import apply_scores, score_articles
 from tickerlens.operators.topics import headline_digest, ticker_topics as topics_of
+from tickerlens.operators.word_weights import sentiment_model
 from tickerlens.plans.stages import (
     news_clean,
     news_raw,
@@ -272,11 +274,9 @@ def sentiment_score_quantiles_approx(spark: SparkSession, data_dir: str, accurac
     )
 
 
-def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Human labels against scorer labels: articles per (human, scorer) pair and overall accuracy."""
-    labels = read_table(spark, data_dir, "article_labels").select(
-        "id", "annotator_id", "label_id", "labeled_at", F.lower(F.trim("sentiment")).alias("label")
-    )
+def human_labels(labels: DataFrame) -> DataFrame:
+    """(id, Human_Label) of the articles on whose label most annotators agree, each by their latest label."""
+    labels = labels.select("id", "annotator_id", "label_id", "labeled_at", F.lower(F.trim("sentiment")).alias("label"))
     latest = (
         labels.groupBy("id", "annotator_id")
         .agg(F.max_by("label", F.struct("labeled_at", "label_id")).alias("label"))
@@ -288,17 +288,39 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("votes").alias("top"),
         F.collect_list("votes").alias("_all"),
     )
-    unique_top = ranked.where(F.size(F.filter("_all", lambda v: v == F.col("top"))) == 1)
+    unique_top = F.size(F.filter("_all", lambda v: v == F.col("top"))) == 1
+    return ranked.where(unique_top).select("id", "Human_Label")
+
+
+def scorer_agreement(spark: SparkSession, data_dir: str, scorers: dict) -> DataFrame:
+    """Human labels against the labels of each of the named ``scorers``: articles per pair, and each scorer's accuracy."""
+    labels = read_table(spark, data_dir, "article_labels")
     # All rows of an article are labelled or none, so the others can go before deduplication.
     feed = read_table(spark, data_dir, "news_feed").join(labels.select("id"), "id", "left_semi")
-    clean = build_clean(build_raw(feed, days=None))
-    scored = score_articles(clean, sentiment_scorer(spark, data_dir)).select(F.col("Article_ID").alias("id"), "Sentiment")
-    pairs = unique_top.join(scored, "id", "inner").groupBy("Human_Label", F.col("Sentiment").alias("Scorer_Label")).agg(
-        F.count(F.lit(1)).alias("Articles")
-    )
-    everyone = Window.partitionBy()
-    agree = F.sum(F.when(F.col("Human_Label") == F.col("Scorer_Label"), F.col("Articles")).otherwise(0)).over(everyone)
-    return pairs.select("*", (agree / F.sum("Articles").over(everyone)).alias("Accuracy"))
+    articles = build_clean(build_raw(feed, days=None)).withColumnRenamed("Article_ID", "id").join(human_labels(labels), "id")
+    articles = articles.select("Human_Label", sentiment_text("Headline", "Summary").alias("_text"))
+
+    def counted(name: str, scorer) -> DataFrame:
+        scored = apply_scores(scorer.score_frame(articles, "_text"))
+        pairs = scored.groupBy("Human_Label", F.col("Sentiment").alias("Scorer_Label")).agg(F.count(F.lit(1)).alias("Articles"))
+        return pairs.select(F.lit(name).alias("Scorer"), "*")
+
+    pairs = reduce(DataFrame.unionByName, [counted(name, scorer) for name, scorer in scorers.items()])
+    own = Window.partitionBy("Scorer")
+    agree = F.sum(F.when(F.col("Human_Label") == F.col("Scorer_Label"), F.col("Articles")).otherwise(0)).over(own)
+    return pairs.select("*", (agree / F.sum("Articles").over(own)).alias("Accuracy"))
+
+
+def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human labels against the lexicon scorer's labels: articles per pair and overall accuracy."""
+    return scorer_agreement(spark, data_dir, {"lexicon": sentiment_scorer(spark, data_dir)}).drop("Scorer")
+
+
+def sentiment_model_agreement(spark: SparkSession, data_dir: str, more_scorers: dict | None = None) -> DataFrame:
+    """How well the lexicon scorer, the word-weight model and any ``more_scorers`` agree with the human labels."""
+    model = sentiment_model(read_table(spark, data_dir, "scorer_weights"))
+    scorers = {"lexicon": sentiment_scorer(spark, data_dir), "model": model}
+    return scorer_agreement(spark, data_dir, scorers | (more_scorers or {}))
 
 
 def stage_row_counts(

@@ -23,6 +23,7 @@ from tickerlens.operators.portfolio import build_signals, load_positions
 from tickerlens.operators.scoring import LexiconScorer, score_articles
 from tickerlens.operators.topics import KeywordTopicScorer
 from tickerlens.session import store_root
+from tickerlens.operators.word_weights import sentiment_model, topic_model
 from tickerlens.sources.tables import overwrite_table, read_table
 
 log = logging.getLogger(__name__)
@@ -126,8 +127,8 @@ def run_refresh(
     count of each stage and of owned signal rows, as the run log.
 
     ``scorer`` and ``topics`` replace the word-list scorers, for example by models.
-    Tables are stored in the format ``fmt`` in folders below ``store_dir``, or with
-    ``database`` as the catalog tables ``<database>.<stage>``.
+    Tables are stored in the format ``fmt`` in folders below ``store_dir``. With
+    ``database`` they also are the catalog tables ``<database>.<stage>``.
     """
     as_of = parse_as_of(as_of)
     base = (store_dir or refresh_location(spark, data_dir, as_of, days)).rstrip("/")
@@ -169,3 +170,14 @@ def daily_signal_refresh(
     base = (store_dir or refresh_location(spark, data_dir, as_of, days)).rstrip("/")
     run_refresh(spark, data_dir, as_of, days, base)
     return spark.read.schema(schemas.SIGNALS).parquet(f"{base}/portfolio_signals")
+
+
+def model_signal_refresh(
+    spark: SparkSession, data_dir: str, as_of=None, days: int | None = DEFAULT_DAYS, database: str = "model_signals"
+) -> DataFrame:
+    """Run all five stages with the word-weight models, keep each as a table of ``database``, and return the signals."""
+    weights = read_table(spark, data_dir, "scorer_weights")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    store_dir = f"{refresh_location(spark, data_dir, parse_as_of(as_of), days)}-{database}"
+    run_refresh(spark, data_dir, as_of, days, store_dir, sentiment_model(weights), topic_model(weights), database=database)
+    return spark.table(f"{database}.portfolio_signals")

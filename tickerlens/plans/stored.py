@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerlens.config import DEFAULT_DAYS
+from tickerlens.config import DEFAULT_DAYS, parse_date
 from tickerlens.plans import history, stages
 from tickerlens.session import store_root
 from tickerlens.sources.responses import land_decoded
@@ -72,6 +73,20 @@ def signal_backfill_daily(
     return _stored(days, data_dir, "signal_history", ["Snapshot_Date"])
 
 
+def portfolio_signals_history(
+    spark: SparkSession, data_dir: str, start=history.DEFAULT_BACKFILL_START, end=history.DEFAULT_BACKFILL_END
+) -> DataFrame:
+    """Stores the daily history of the assistant's advice by snapshot date, and returns the days from start to end.
+
+    Only the dates that the run has rows for are replaced; all others stay as stored.
+    """
+    days = history.portfolio_signals_history(spark, data_dir, start, end)
+    path = table_folder(spark, data_dir, "portfolio_signals_history")
+    history.write_signal_history(days, path)
+    stored = spark.read.schema(days.schema).parquet(path).select(*days.columns)
+    return stored.where(F.col("Snapshot_Date").between(F.lit(parse_date(start)), F.lit(parse_date(end))))
+
+
 def news_responses_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the articles of usable replies and the replies set aside, and logs their number by status."""
     feed, aside = (table_folder(spark, data_dir, name) for name in ("decoded_feed", "reply_quarantine"))

@@ -135,6 +135,7 @@ INPUTS = {
     ),
     "sentiment_lexicon": _schema("term string, polarity string, added_on date"),
     "topic_keywords": _schema("label_pos int, label string, keyword string"),
+    "scorer_weights": _schema("model string, label_pos bigint, label string, token string, weight double"),
     "article_labels": _schema(
         "label_id bigint, id bigint, annotator_id bigint, sentiment string, labeled_at timestamp"
     ),

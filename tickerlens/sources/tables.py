@@ -45,7 +45,7 @@ def overwrite_table(
     partition_by: list[str] | None = None,
     table: str | None = None,
 ) -> None:
-    """Replace the rows of the table stored at ``path``, or of the catalog table ``table`` if it is given.
+    """Replace the rows of the table stored at ``path``, which the catalog lists as ``table`` if that is given.
 
     With ``schema`` the frame is checked against the declared schema first and the
     write is refused on a mismatch, so a replacement cannot silently change the
@@ -57,7 +57,7 @@ def overwrite_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if table:
-        writer.saveAsTable(table)
+        writer.option("path", path).saveAsTable(table)
     else:
         writer.save(path)
     log.info("wrote %s to %s", name, table or path)
