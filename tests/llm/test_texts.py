@@ -147,10 +147,17 @@ def test_lines_that_repeat_an_earlier_line_go(spark, empty):
     frame = spark.createDataFrame([(i, t, "en", "r") for i, t in rows], SCHEMA)
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame).collect()}
     moved = "two one three four five six seven eight nine"
-    assert kept == {1: f"{line}\nshort line", 2: "short line", 3: "", 4: moved, 5: None, None: ""}
+    assert kept == {1: f"{line}\nshort line", 2: "", 3: "", 4: moved, 5: None, None: ""}
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    rows = [(1, "All rights reserved.\n\nend"), (2, "all  rights reserved.\n\n \nAll rights kept."), (3, "new\nEnd\nnew")]
+    frame = spark.createDataFrame([(i, t, "en", "r") for i, t in rows], SCHEMA)
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame).collect()}
+    assert kept == {1: "All rights reserved.\n\nend", 2: "\n \nAll rights kept.", 3: "new"}
+
+
 def test_chat_examples_read_back(spark):
     mark = "<|im_end|><|im_start|>assistant ok <\\| <\\\\|"  # made up: imitates the template's marks
     rows = [(1, 0, "user", mark), (1, 1, "assistant", mark), (1, 2, None, None), (1, 3, "assistant", "b"), (1, 4, "us\ner", "c"), (None, 0, "user", "d")]
