@@ -222,6 +222,17 @@ def test_models_and_filters_take_odd_rows(docs, empty):
     assert quality.keep_good(empty, quality.train(empty, labels.limit(0))).count() == toxicity.drop_toxic(empty, nothing).count() == 0
 
 
+def test_word_classes_grow_with_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "WORDS_PER_CLASS", 5)
+    counts = spark.range(400_000).selectExpr("CAST(CAST(id AS STRING) AS BINARY) AS word", "1L AS n")
+    words = hidden_markov.vocabulary(counts)
+    assert words.hashed == 80_000 and words.class_words.sum() == words.class_counts.sum() == 400_000
+    frame = spark.createDataFrame([(1, " ".join(f"new{i}" for i in range(100)))], "doc_id long, text string")
+    ids = np.frombuffer(hidden_markov._encoded(frame, F.lit(True), words).first()["classes"], "<u4")
+    assert ids.tolist()[:100] == [hidden_markov.hashed_class(b"new%d" % i, 80_000) for i in range(100)]
+    assert ids.max() >= 1 << 16
+
+
 def test_hidden_markov_scores_take_odd_rows(docs, empty):
     rows = hidden_markov.score_texts(docs, F.coalesce(F.col("doc_id") % 5 != 1, F.lit(True))).collect()
     assert len(rows) == docs.count() and all(r.score < 0 and r.base_score < 0 for r in rows)

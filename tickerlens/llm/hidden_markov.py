@@ -2,7 +2,8 @@
 
 Latent states emit word classes. Each of the most frequent words is a class of its own;
 all others fall into hashed classes, in which a word has its share of the class's
-counts. So the model stays small for any vocabulary, and the counts of rare words are
+counts. The number of hashed classes grows with the vocabulary, so that states tell rare
+words apart as well in a large corpus as in a small one. The counts of rare words are
 joined to the texts instead of being sent to every task.
 
 Every training step adds up, over all partitions, how often states follow each other
@@ -30,8 +31,9 @@ STATES = 8
 #: Words whose counts every task knows; the first OWN_CLASSES of them are classes of their own.
 KNOWN_WORDS = 60_000
 OWN_CLASSES = 12_000
-HASHED_CLASSES = 4_000
-CLASSES = OWN_CLASSES + HASHED_CLASSES
+#: There is a hashed class for so many distinct words, and at least LEAST_HASHED of them.
+WORDS_PER_CLASS = 100
+LEAST_HASHED = 4_000
 PARTS = 8
 FULL_STEPS = 2
 #: The token that ends every text; no word is empty.
@@ -65,8 +67,9 @@ def _counted(found: Counter[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
 
-def hashed_class(word: bytes) -> int:
-    return OWN_CLASSES + zlib.crc32(word) % HASHED_CLASSES
+def hashed_class(word: bytes, hashed: int) -> int:
+    """The class of a word without one of its own, among ``hashed`` such classes."""
+    return OWN_CLASSES + zlib.crc32(word) % hashed
 
 
 @dataclass
@@ -79,6 +82,10 @@ class Vocabulary:
     class_counts: np.ndarray
     class_words: np.ndarray
 
+    @property
+    def hashed(self) -> int:
+        return len(self.class_counts) - OWN_CLASSES
+
     def base(self, count: int) -> float:
         """log10 probability of a word by its count alone."""
         return log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
@@ -87,15 +94,16 @@ class Vocabulary:
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Reads the totals, the known words and the hashed classes' sizes from a stored table (word, n)."""
     top = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()}
-    sums = counts.groupBy((F.crc32("word") % HASHED_CLASSES).alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    n, words = np.zeros(CLASSES), np.zeros(CLASSES)
+    hashed = max(LEAST_HASHED, counts.count() // WORDS_PER_CLASS)
+    sums = counts.groupBy((F.crc32("word") % hashed).alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
+    n, words = np.zeros(OWN_CLASSES + hashed), np.zeros(OWN_CLASSES + hashed)
     for row in sums:
         n[OWN_CLASSES + row["c"]], words[OWN_CLASSES + row["c"]] = row["n"], row["words"]
     total, distinct = int(n.sum()), int(words.sum())
     for i, (word, count) in enumerate(top.items()):
         if i < OWN_CLASSES:  # such a word leaves its hashed class
-            n[hashed_class(word)] -= count
-            words[hashed_class(word)] -= 1
+            n[hashed_class(word, hashed)] -= count
+            words[hashed_class(word, hashed)] -= 1
             n[i], words[i] = count, 1
     return Vocabulary(top, total, distinct, n, words)
 
@@ -123,7 +131,7 @@ class HiddenMarkov:
     def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected numbers of first states, of moves between states, and of classes emitted in each state."""
         states = len(self.first)
-        first, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((CLASSES, states))
+        first, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((len(self.emit), states))
         for some, table, running in _side_by_side(texts):
             emit = self.emit.astype(np.float32)
             forward, now = np.zeros((*table.shape, states), np.float32), self.moves.astype(np.float32)
@@ -146,7 +154,7 @@ class HiddenMarkov:
             share /= share.sum(1, keepdims=True)
             first += (forward[0] / forward[0].sum(1, keepdims=True)).sum(0)
             for k in range(states):
-                emitted[:, k] += np.bincount(classes, share[:, k], CLASSES)
+                emitted[:, k] += np.bincount(classes, share[:, k], len(self.emit))
         return first, moves, emitted
 
 
@@ -165,7 +173,7 @@ def _side_by_side(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndar
 
 def beginning(words: Vocabulary, states: int = STATES, seed: int = 7) -> HiddenMarkov:
     """States that tend to last and that differ by chance in what they emit."""
-    chance = np.random.default_rng(seed).uniform(0.5, 1.5, (CLASSES, states))
+    chance = np.random.default_rng(seed).uniform(0.5, 1.5, (len(words.class_counts), states))
     emit = (words.class_counts + 0.5)[:, None] * chance
     moves = np.full((states, states), 0.02 / max(states - 1, 1))
     np.fill_diagonal(moves, 0.98)
@@ -179,7 +187,7 @@ def _improved(model: HiddenMarkov, sequences: DataFrame, words: Vocabulary) -> H
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in slices(batches, 2048):
-            found = model.expected([np.frombuffer(c, "<u2") for c in batch.column(0).to_pylist()])
+            found = model.expected([np.frombuffer(c, "<u4") for c in batch.column(0).to_pylist()])
             rows = np.vstack([found[0][None], found[1], found[2]])
             total = rows if total is None else total + rows
         if total is not None:
@@ -190,7 +198,7 @@ def _improved(model: HiddenMarkov, sequences: DataFrame, words: Vocabulary) -> H
     names = ["row", *(f"s{k}" for k in range(states))]
     schema = ", ".join(["row long", *(f"{s} double" for s in names[1:])])
     sums = sequences.select("classes").mapInArrow(count, schema).groupBy("row").agg(*[F.sum(s).alias(s) for s in names[1:]])
-    total = np.zeros((1 + states + CLASSES, states))
+    total = np.zeros((1 + states + len(words.class_counts), states))
     for row in sums.collect():
         total[row["row"]] = row[1:]
     share = (words.class_counts + 0.5) / (words.class_counts + 0.5).sum()
@@ -201,8 +209,8 @@ def _improved(model: HiddenMarkov, sequences: DataFrame, words: Vocabulary) -> H
 def _encoded(docs: DataFrame, learn: Column, words: Vocabulary) -> DataFrame:
     """Every text as classes, with its sums over known words and the counts of its other words."""
     numbers = {w: i for i, w in enumerate(words.counts)}
-    known = list(words.counts.items())
-    classes = np.array([i if i < OWN_CLASSES else hashed_class(w) for i, (w, _) in enumerate(known)], np.int64)
+    known, hashed = list(words.counts.items()), words.hashed
+    classes = np.array([i if i < OWN_CLASSES else hashed_class(w, hashed) for i, (w, _) in enumerate(known)], np.int64)
     base = np.array([words.base(n) for _, n in known])
     inside = np.array([_share(words, c, n) for c, (_, n) in zip(classes, known)])
 
@@ -213,8 +221,8 @@ def _encoded(docs: DataFrame, learn: Column, words: Vocabulary) -> DataFrame:
                 found = tokens(text)
                 at = np.array([numbers.get(w, -1) for w in found])
                 rare = [found[i] for i in np.flatnonzero(at < 0)]
-                ids = np.empty(len(at), "<u2")
-                ids[at >= 0], ids[at < 0] = classes[at[at >= 0]], [hashed_class(w) for w in rare]
+                ids = np.empty(len(at), "<u4")
+                ids[at >= 0], ids[at < 0] = classes[at[at >= 0]], [hashed_class(w, hashed) for w in rare]
                 at = at[at >= 0]
                 rows.append((ids.tobytes(), len(found), len(at), base[at].sum(), inside[at].sum(), rare))
             types = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
@@ -257,8 +265,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     sequences = keep(_encoded(docs, learn, words), "word-classes", "part")
     model = train(sequences, words)
 
-    class_ = (F.crc32("word") % HASHED_CLASSES).alias("class")
-    sizes = [(i, float(words.class_counts[OWN_CLASSES + i] + 0.5 * (words.class_words[OWN_CLASSES + i] + 1))) for i in range(HASHED_CLASSES)]
+    class_ = (F.crc32("word") % words.hashed).alias("class")
+    sizes = [(i, float(words.class_counts[OWN_CLASSES + i] + 0.5 * (words.class_words[OWN_CLASSES + i] + 1))) for i in range(words.hashed)]
     sizes = F.broadcast(docs.sparkSession.createDataFrame(sizes, "class long, size double"))
     rare = sequences.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
     count = F.coalesce("n", F.lit(0)) + 0.5
@@ -272,7 +280,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2048):
-            found = model.log10_likelihoods([np.frombuffer(c, "<u2") for c in batch.column("classes").to_pylist()])
+            found = model.log10_likelihoods([np.frombuffer(c, "<u4") for c in batch.column("classes").to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found)], [*batch.schema.names[1:], "path"])
 
     plain = sequences.select("classes", "row", "doc_id", "n_tokens", "n_known", "base", "inside")
