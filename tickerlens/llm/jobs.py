@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import byte_bpe, exact_dedup, hidden_markov, line_dedup, packing, quality, simhash, topk_search, toxicity
-from tickerlens.llm.common import read, slices
+from tickerlens.llm import byte_bpe, exact_dedup, hidden_markov, line_dedup, middle_fill, packing, quality, simhash
+from tickerlens.llm import target_likeness, topk_search, toxicity, vector_codes
+from tickerlens.llm.common import keep, read, slices
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
@@ -97,3 +98,27 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_dedup.exact_duplicates(read(spark, data_dir, "documents"))
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's 4-byte code, how far it is from the vector, and the sum of that over all vectors of its label."""
+    vectors = vector_codes.integer_vectors(read(spark, data_dir, "embeddings"))
+    books = vector_codes.learn_codebooks(vectors)
+    coded = keep(vector_codes.encode(vectors, books), "vector-codes")
+    total = coded.groupBy(F.col("label").alias("own_label")).agg(F.sum(F.col("error").cast("decimal(38,0)")).alias("sum"))
+    errors = coded.join(keep(total, "label-errors"), F.col("label").eqNullSafe(F.col("own_label")))
+    digest = F.lit(vector_codes.digest(books)).alias("codebooks_sha256")
+    return errors.select("vec_id", "code", "error", F.col("sum").cast("long").alias("label_error"), digest)
+
+
+def middle_fill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-middle training, with digests of the example and of the text restored from it."""
+    examples = middle_fill.fill_in_middle(read(spark, data_dir, "documents"))
+    text = middle_fill.restored(F.col("output"), F.col("form"))
+    return examples.select("*", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256")).drop("output")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and whether it stays, with the documents labelled as good for trusted ones."""
+    trusted = read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return target_likeness.judge(read(spark, data_dir, "documents"), trusted)
