@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 #: Words and pairs are counted in so many buckets. The driver reads one row for each.
 BUCKETS = 1 << 14
-#: Added to every bucket's count, so that none is impossible.
-SMOOTHING = 1.0
+#: Added to every bucket's count in the trusted documents, so that none is impossible.
+SMOOTHING = 10.0
 #: Documents with a lower score go.
-LEAST_SCORE = -0.07
+LEAST_SCORE = -0.075
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
@@ -88,11 +88,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     found = known.select("trusted", F.explode(_buckets(words(F.col("text")))).alias("bucket"))
     counts = found.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count("*").alias("raw")).collect()
     target, raw = ({r["bucket"]: r[name] for r in counts} for name in ("target", "raw"))
-    totals = [sum(c.values()) + SMOOTHING * BUCKETS for c in (target, raw)]
-    if totals[0] == SMOOTHING * BUCKETS:
+    if not sum(target.values()):
         return [0.0] * BUCKETS
-    shares = (((c.get(b, 0) + SMOOTHING) / total for c, total in zip((target, raw), totals)) for b in range(BUCKETS))
-    return [round(math.log(t / r), 9) for t, r in shares]
+    times = sum(raw.values()) / sum(target.values())  # smoothing has the same share in both multinomials
+    ratios = ((target.get(b, 0) + SMOOTHING) * times / (raw.get(b, 0) + SMOOTHING * times) for b in range(BUCKETS))
+    return [round(math.log(ratio), 9) for ratio in ratios]
 
 
 def likeness(word: Column, ratios: list[float]) -> Column:
