@@ -12,20 +12,28 @@ from tickerlens.sources.tables import read_table
 
 
 @pytest.mark.parametrize(
-    "name, plain",
-    [
-        ("news_raw_per_ticker", stages.news_raw_per_ticker),
-        ("portfolio_signals", stages.portfolio_signals),
-        ("signal_history", history.signal_backfill_daily),
-        ("decoded_feed", responses.news_responses_decode),
-    ],
+    "plain", [stages.news_raw_per_ticker, stages.portfolio_signals, history.signal_backfill_daily, responses.news_responses_decode]
 )
-def test_jobs_store_what_they_return(spark, sf0001, name, plain):
+def test_jobs_store_what_they_return(spark, sf0001, plain):
     expected = plain(spark, sf0001)
     result = getattr(stored, plain.__name__)(spark, sf0001)
     assert result.columns == expected.columns
     assert canonical(result.collect()) == canonical(expected.collect())
-    assert spark.read.parquet(stored.table_folder(spark, sf0001, name)).count() == result.count()
+    assert result.inputFiles() and all("/tables/" in path for path in result.inputFiles())
+
+
+def test_results_of_runs_with_other_parameters_stay_readable(spark, sf0001, caplog):
+    with caplog.at_level("INFO", "tickerlens.plans.stored"):
+        first = stored.news_raw(spark, sf0001, "2025-06-30", 7)
+    assert "Rows_Before" in caplog.text and "Rows_Removed" in caplog.text
+    expected = canonical(first.collect())
+    second = stored.news_raw(spark, sf0001, "2025-09-30", 7)
+    assert canonical(first.collect()) == expected != canonical(second.collect())
+    year = stored.signal_backfill_daily(spark, sf0001)
+    rows = year.count()
+    day = stored.signal_backfill_daily(spark, sf0001, "2025-03-03", "2025-03-03")
+    assert year.count() == rows == stored.signal_backfill_daily(spark, sf0001).count()
+    assert [r[0].isoformat() for r in day.select("Snapshot_Date").distinct().collect()] == ["2025-03-03"]
 
 
 def test_refresh_with_a_model_into_catalog_tables(spark, sf0001):

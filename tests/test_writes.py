@@ -7,24 +7,29 @@ from pyspark.sql import functions as F
 
 from tests.compare import canonical
 from tickerlens.plans import history
+from tickerlens.plans.stored import store_days
 from tickerlens.sources.responses import land_decoded
 from tickerlens.sources.tables import read_table
 
 
 def test_history_rerun_replaces_only_its_dates(spark, sf0001, tmp_dir):
-    path = os.path.join(tmp_dir, "history")
-    full = history.signal_backfill_daily(spark, sf0001, "2025-06-01", "2025-06-30")
-    history.write_signal_history(full, path)
-    before = canonical(spark.read.parquet(path).collect())
-    one_day = history.signal_backfill_daily(spark, sf0001, "2025-06-15", "2025-06-15")
+    path, first, last, day = os.path.join(tmp_dir, "history"), dt.date(2025, 6, 1), dt.date(2025, 6, 30), dt.date(2025, 6, 15)
+    full = history.signal_backfill_daily(spark, sf0001, first, last)
+    stored = store_days(full, path, first, last)
+    before = canonical(stored.collect())
+    assert before == canonical(full.collect())
     # Re-running one date with made-up changed values must leave every other date untouched.
-    changed = one_day.withColumn("AI_Signal", F.lit("Hold"))
-    history.write_signal_history(changed, path)
-    after = spark.read.parquet(path)
-    day = dt.date(2025, 6, 15)
-    others = canonical(after.where(F.col("Snapshot_Date") != F.lit(day)).collect())
-    assert others == [r for r in before if r[-1] != day]
-    assert after.where(F.col("Snapshot_Date") == F.lit(day)).where(F.col("AI_Signal") != "Hold").count() == 0
+    changed = history.signal_backfill_daily(spark, sf0001, day, day).withColumn("AI_Signal", F.lit("Hold"))
+    again = store_days(changed, path, day, day)
+    assert canonical(again.collect()) == canonical(changed.collect()) != []
+    assert canonical(stored.collect()) == before  # the first run's result can still be read
+    outside = full.where(F.lit(False))
+    both = store_days(outside, path, dt.date(2025, 7, 1), dt.date(2025, 7, 1))
+    assert both.count() == 0
+    # A date that has lost its rows becomes empty; the others stay.
+    assert store_days(outside, path, day, day).count() == 0
+    rest = spark.read.parquet(path).where("Is_Row").select("Snapshot_Date").distinct().count()
+    assert rest == full.select("Snapshot_Date").distinct().count()
 
 
 def test_land_decoded_writes_feed_and_quarantine(spark, sf0001, tmp_dir):

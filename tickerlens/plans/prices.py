@@ -23,7 +23,13 @@ def priced_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes with a ticker, a time and a price above 0, with their UTC day."""
     quotes = read_table(spark, data_dir, "price_quotes").withColumn("Ticker", normalize_ticker("Ticker"))
     return quotes.where("Ticker IS NOT NULL AND quoted_at IS NOT NULL AND Quote_Price > 0").select(
-        "Ticker", F.to_date("quoted_at").alias("day"), "quoted_at", "received_at", "quote_id", F.col("Quote_Price").alias("price")
+        "Ticker",
+        F.to_date("quoted_at").alias("day"),
+        "quoted_at",
+        "received_at",
+        "quote_id",
+        F.col("Quote_Price").alias("price"),
+        F.col("Previous_Close").alias("close"),
     )
 
 

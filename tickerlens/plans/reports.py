@@ -292,13 +292,18 @@ def human_labels(labels: DataFrame) -> DataFrame:
     return ranked.where(unique_top).select("id", "Human_Label")
 
 
-def scorer_agreement(spark: SparkSession, data_dir: str, scorers: dict) -> DataFrame:
-    """Human labels against the labels of each of the named ``scorers``: articles per pair, and each scorer's accuracy."""
+def labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, Human_Label, _text) of the clean articles that have a human label."""
     labels = read_table(spark, data_dir, "article_labels")
     # All rows of an article are labelled or none, so the others can go before deduplication.
     feed = read_table(spark, data_dir, "news_feed").join(labels.select("id"), "id", "left_semi")
     articles = build_clean(build_raw(feed, days=None)).withColumnRenamed("Article_ID", "id").join(human_labels(labels), "id")
-    articles = articles.select("Human_Label", sentiment_text("Headline", "Summary").alias("_text"))
+    return articles.select("id", "Human_Label", sentiment_text("Headline", "Summary").alias("_text"))
+
+
+def scorer_agreement(spark: SparkSession, data_dir: str, scorers: dict) -> DataFrame:
+    """Human labels against the labels of each of the named ``scorers``: articles per pair, and each scorer's accuracy."""
+    articles = labelled_articles(spark, data_dir).drop("id")
 
     def counted(name: str, scorer) -> DataFrame:
         scored = apply_scores(scorer.score_frame(articles, "_text"))

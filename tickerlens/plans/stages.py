@@ -180,4 +180,4 @@ def model_signal_refresh(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     store_dir = f"{refresh_location(spark, data_dir, parse_as_of(as_of), days)}-{database}"
     run_refresh(spark, data_dir, as_of, days, store_dir, sentiment_model(weights), topic_model(weights), database=database)
-    return spark.table(f"{database}.portfolio_signals")
+    return spark.read.schema(schemas.SIGNALS).parquet(f"{store_dir}/portfolio_signals")

@@ -61,14 +61,3 @@ def overwrite_table(
     else:
         writer.save(path)
     log.info("wrote %s to %s", name, table or path)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format(fmt)
-        .partitionBy(*partition_by)
-        .save(path)
-    )
