@@ -55,7 +55,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line of the corpus, exactly or but for one word."""
+    """Every document without the lines that repeat an earlier line of the corpus, exactly or but for one word in ten."""
     return line_dedup.drop_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 
