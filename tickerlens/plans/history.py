@@ -39,7 +39,7 @@ def ticker_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _daily(sentiment: DataFrame) -> DataFrame:
+def daily_scores(sentiment: DataFrame) -> DataFrame:
     """Per ticker and date: article count, scored count and fixed-point score sum."""
     return sentiment.groupBy("Ticker", F.col("Published_Date").alias("d")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -50,7 +50,7 @@ def _daily(sentiment: DataFrame) -> DataFrame:
 
 def ticker_sentiment_trend(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
     """Rolling 7-day article count and mean score per ticker, for every date of its history."""
-    daily = _daily(news_sentiment(spark, data_dir, days=None))
+    daily = daily_scores(news_sentiment(spark, data_dir, days=None))
     spread = daily.select(
         "Ticker", "d", F.explode(F.sequence(F.col("d"), F.date_add("d", window_days - 1))).alias("date"), "n", "scored", "fsum"
     )
