@@ -56,12 +56,20 @@ def canonical(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same_rows(df, data_dir: str, sql: str, ordered_by: list[str] | None = None) -> None:
-    """The Spark frame and the SQL give the same columns and the same multiset of rows."""
+def _differ(x: tuple, y: tuple, near: float) -> bool:
+    floats = near and all(isinstance(v, float) or v == w for v, w in zip(x, y))
+    return x != y and not (floats and all(v == w or math.isclose(v, w, rel_tol=near, abs_tol=1e-6) for v, w in zip(x, y)))
+
+
+def assert_same_rows(df, data_dir: str, sql: str, ordered_by: list[str] | None = None, near: float = 0.0) -> None:
+    """The Spark frame and the SQL give the same columns and the same multiset of rows.
+
+    With ``near``, floating-point sums may differ by that share, as they depend on their order.
+    """
     cols, expected = duckdb_rows(data_dir, sql)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     got = df.collect()
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
     a, b = canonical(got), canonical(expected)
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if _differ(x, y, near)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[0]}"

@@ -69,13 +69,20 @@ def count_whole_words(text: Column, terms: Iterable[str]) -> Column:
     """Number of whole-word occurrences of all terms in ``text`` (0 for no terms).
 
     Occurrences of different terms may overlap and each counts. Single words can't
-    overlap, so up to WORDS_PER_PATTERN of them share a pattern; any other term has a
-    pattern of its own, whose matches are empty so that it may overlap itself.
+    overlap, so up to WORDS_PER_PATTERN of them share a pattern. Other terms are counted
+    by the places where they begin, with empty matches. Two of them begin at the same
+    place only if one begins with the other, so the rest can share patterns as well.
     """
     unique = sorted({t for t in terms if t})
     words = [t for t in unique if re.fullmatch(r"\w+", t)]
     patterns = [whole_word_pattern(words[i : i + WORDS_PER_PATTERN]) for i in range(0, len(words), WORDS_PER_PATTERN)]
-    patterns += [f"(?<!{WORD_CHAR})(?={escape_literal(t)}(?!{WORD_CHAR}))" for t in unique if t not in set(words)]
+    phrases = set(unique) - set(words)
+    layers: dict[int, list[str]] = {}  # by the number of other phrases that a phrase begins with
+    for t in sorted(phrases):
+        layers.setdefault(sum(t[:i] in phrases for i in range(1, len(t))), []).append(escape_literal(t))
+    for layer in layers.values():
+        parts = ["|".join(layer[i : i + WORDS_PER_PATTERN]) for i in range(0, len(layer), WORDS_PER_PATTERN)]
+        patterns += [f"(?<!{WORD_CHAR})(?=(?:{part})(?!{WORD_CHAR}))" for part in parts]
     counts = [F.regexp_count(text, F.lit(p)) for p in patterns]
     return functools.reduce(operator.add, counts, F.lit(0).cast("int"))
 
