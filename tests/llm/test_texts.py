@@ -96,6 +96,14 @@ def test_exact_groups_equal_grouping_by_text(docs, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_one_row_of_a_group_stays_though_ids_repeat(spark):
+    rows = [(1, "ab"), (1, "a b"), (1, "a\tb"), (2, "a b"), (None, "c"), (None, "c"), (None, " c"), (3, None), (3, ""), (4, "d")] + [(5, "e")] * 40
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = exact_dedup.exact_duplicates(frame).collect()
+    assert len(found) == len(rows)
+    assert sorted(str(r.keep_id) for r in found if r.kept) == ["1", "3", "4", "5", "None"]
+
+
 def test_spilled_copies_equal_those_in_memory():
     import hashlib
 
@@ -223,13 +231,13 @@ def test_models_and_filters_take_odd_rows(docs, empty):
 
 
 def test_word_classes_grow_with_the_vocabulary(spark, monkeypatch):
-    monkeypatch.setattr(hidden_markov, "WORDS_PER_CLASS", 5)
+    monkeypatch.setattr(hidden_markov, "CLASSES_PER_ROOT", 127)
     counts = spark.range(400_000).selectExpr("CAST(CAST(id AS STRING) AS BINARY) AS word", "1L AS n")
     words = hidden_markov.vocabulary(counts)
-    assert words.hashed == 80_000 and words.class_words.sum() == words.class_counts.sum() == 400_000
+    assert words.hashed == 80_264 and words.class_words.sum() == words.class_counts.sum() == 400_000
     frame = spark.createDataFrame([(1, " ".join(f"new{i}" for i in range(100)))], "doc_id long, text string")
     ids = np.frombuffer(hidden_markov._encoded(frame, F.lit(True), words).first()["classes"], "<u4")
-    assert ids.tolist()[:100] == [hidden_markov.hashed_class(b"new%d" % i, 80_000) for i in range(100)]
+    assert ids.tolist()[:100] == [hidden_markov.hashed_class(b"new%d" % i, 80_264) for i in range(100)]
     assert ids.max() >= 1 << 16
 
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,7 +127,9 @@ CONTENTS = T.StructType(
         T.StructField("group_size", T.LongType()),
     ]
 )
-MEMBERS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("digest", T.BinaryType())])
+MEMBERS = T.StructType(
+    [T.StructField("doc_id", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("own_order", T.LongType())]
+)
 
 
 def _batch(rows: list[Copies], with_content: bool) -> pa.RecordBatch:
@@ -177,32 +179,32 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        digests = pa.array([hashlib.sha256(normalized(t)).digest() for t in texts_of(batch)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), digests], MEMBERS.names)
+        texts = texts_of(batch)
+        digests = pa.array([hashlib.sha256(normalized(t)).digest() for t in texts], pa.binary())
+        orders = pa.array([-len(t) for t in texts], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), digests, orders], MEMBERS.names)
 
 
-def exact_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest, keep_id, group_size) for every row of ``docs``.
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, keep_id, group_size, kept, text_sha256) for every row of ``docs``.
 
     Of equal texts the row with the most characters stays, then the smallest doc_id; a
-    null doc_id comes last. A null text equals an empty one. Repeated rows count as
-    often as they occur. Other columns are not read. No rows give no rows.
+    null doc_id comes last. Exactly one row of each group is kept, also where rows repeat
+    its doc_id and length. A null text equals an empty one. Repeated rows count as often
+    as they occur. Other columns are not read. No rows give no rows.
     """
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     contents = rows.mapInArrow(_combine, CONTENTS).repartition("digest").mapInArrow(_merge, CONTENTS)
-    groups = contents.select("digest", "keep_id", "group_size")
-    return rows.mapInArrow(_digests, MEMBERS).join(groups, "digest").select("doc_id", "digest", "keep_id", "group_size")
-
-
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``exact_groups`` with the digest in hex and a flag for the rows that stay.
-
-    Rows that repeat the doc_id of the row that stays are flagged like it.
-    """
-    return exact_groups(docs).select(
+    groups = contents.select("digest", "order", "keep_id", "group_size")
+    best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("own_order") == F.col("order"))
+    members = rows.mapInArrow(_digests, MEMBERS).join(groups, "digest").withColumn("best", best)
+    # Only the best rows need to be told apart. The others are spread out, however many copies a text has.
+    spread = F.when(~F.col("best"), F.xxhash64("doc_id"))
+    nth = F.row_number().over(Window.partitionBy("digest", "best", spread).orderBy("doc_id"))
+    return members.select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("best") & (nth == 1)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

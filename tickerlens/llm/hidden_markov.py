@@ -2,9 +2,9 @@
 
 Latent states emit word classes. Each of the most frequent words is a class of its own;
 all others fall into hashed classes, in which a word has its share of the class's
-counts. The number of hashed classes grows with the vocabulary, so that states tell rare
-words apart as well in a large corpus as in a small one. The counts of rare words are
-joined to the texts instead of being sent to every task.
+counts. The number of hashed classes grows with the square root of the vocabulary, so that
+states go on telling rare words apart while the model stays small. The counts of rare
+words are joined to the texts instead of being sent to every task.
 
 Every training step adds up, over all partitions, how often states follow each other
 and emit each class. The first steps read one part of the training texts each, the
@@ -18,7 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import log10
+from math import isqrt, log10
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,9 @@ STATES = 8
 #: Words whose counts every task knows; the first OWN_CLASSES of them are classes of their own.
 KNOWN_WORDS = 60_000
 OWN_CLASSES = 12_000
-#: There is a hashed class for so many distinct words, and at least LEAST_HASHED of them.
-WORDS_PER_CLASS = 100
+#: So many times the square root of the number of distinct words is the number of hashed classes, LEAST_HASHED at least.
+#: A billion words thus need some 250,000 classes, which the driver and every task can hold.
+CLASSES_PER_ROOT = 8
 LEAST_HASHED = 4_000
 PARTS = 8
 FULL_STEPS = 2
@@ -94,7 +95,7 @@ class Vocabulary:
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Reads the totals, the known words and the hashed classes' sizes from a stored table (word, n)."""
     top = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()}
-    hashed = max(LEAST_HASHED, counts.count() // WORDS_PER_CLASS)
+    hashed = max(LEAST_HASHED, CLASSES_PER_ROOT * isqrt(counts.count()))
     sums = counts.groupBy((F.crc32("word") % hashed).alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     n, words = np.zeros(OWN_CLASSES + hashed), np.zeros(OWN_CLASSES + hashed)
     for row in sums:
