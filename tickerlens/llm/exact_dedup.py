@@ -198,9 +198,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     groups = contents.select("digest", "order", "keep_id", "group_size")
     best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("own_order") == F.col("order"))
     members = rows.mapInArrow(_digests, MEMBERS).join(groups, "digest").withColumn("best", best)
-    # Only the best rows need to be told apart. The others are spread out, however many copies a text has.
-    spread = F.when(~F.col("best"), F.xxhash64("doc_id"))
-    nth = F.row_number().over(Window.partitionBy("digest", "best", spread).orderBy("doc_id"))
+    # Only the best rows need to be told apart. The others are dealt out anew, however many copies a text has.
+    members = members.withColumn("spread", F.when(~F.col("best"), F.xxhash64("doc_id"))).repartition("digest", "spread")
+    nth = F.row_number().over(Window.partitionBy("digest", "spread").orderBy("doc_id"))
     return members.select(
         "doc_id",
         "keep_id",
