@@ -6,35 +6,16 @@ weight of the links inside, d the sum of its nodes' degrees, m the weight of all
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.operators.components import connected_components
-from tickerlens.session import state_root
+from tickerlens.operators.steps import Steps
 
 #: Changes that raise Q by less are not worth making; this also ends the search.
 LEAST_GAIN = 1e-10
 
 
-class Steps:
-    """Tables of one search, each written once into the shared folder for job state.
-
-    Reading them back gives Spark their true sizes, so small ones are broadcast. Estimates
-    carried along from step to step would grow without end.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self.spark, self.folder, self.count = spark, f"{state_root(spark)}/communities/{uuid.uuid4().hex}", 0
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-
 def _best_moves(both: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     """(node, degree, source, target, gain) for each node that raises Q most by going to ``target``."""
     sums = nodes.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("sum"))
@@ -118,7 +99,7 @@ def communities(links: DataFrame) -> DataFrame:
     moving a node nor merging two communities raises Q. Equal links give equal communities.
     No links give no rows.
     """
-    steps = Steps(links.sparkSession)
+    steps = Steps(links.sparkSession, "communities")
     links = steps.keep(links.select("a", "b", "weight"))
     both = steps.keep(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")))
     total = (both.agg(F.sum("weight")).first()[0] or 0) // 2
