@@ -51,3 +51,9 @@ def test_summary_stays_out_of_scans_that_do_not_use_it(spark, sf0001):
     for job in (audits.clean_profile, audits.ticker_article_share, reports.ticker_headline_digest):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "summary:string" not in plan, job.__name__
+
+
+def test_quantiles_count_the_lexicon_once_per_text(spark, sf0001):
+    plan = executed_plan(reports.sentiment_score_quantiles_approx(spark, sf0001))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("regexp_extract_all" in line for line in filters)

@@ -267,9 +267,10 @@ def selected_value_measures(
 
 def sentiment_score_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of article score per ticker, whole history."""
-    s = news_sentiment(spark, data_dir, days=None).where(F.col("Sentiment_Score").isNotNull())
+    # Null scores don't count. A filter on the score itself would count the lexicon's words in every text ten times more.
+    s = news_sentiment(spark, data_dir, days=None).groupBy("Ticker")
     q = F.percentile_approx("Sentiment_Score", [0.1, 0.5, 0.9], accuracy)
-    return s.groupBy("Ticker").agg(F.count(F.lit(1)).alias("Articles"), q.alias("_q")).select(
+    return s.agg(F.count("Sentiment_Score").alias("Articles"), q.alias("_q")).where("Articles > 0").select(
         "Ticker", "Articles", F.col("_q")[0].alias("P10"), F.col("_q")[1].alias("P50"), F.col("_q")[2].alias("P90")
     )
 
