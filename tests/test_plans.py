@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickerlens.plans import audits, history, holdings, reports, stages
+from tickerlens.plans import audits, history, holdings, reports, stages, stories
 
 
 def executed_plan(df) -> str:
@@ -57,3 +57,10 @@ def test_quantiles_count_the_lexicon_once_per_text(spark, sf0001):
     plan = executed_plan(reports.sentiment_score_quantiles_approx(spark, sf0001))
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("regexp_extract_all" in line for line in filters)
+
+
+def test_phrase_counts_are_not_copied_into_later_weeks(spark, sf0001):
+    df = stories.emerging_phrases(spark, sf0001)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # Only cutting headlines and shortening phrases makes rows of arrays, and both uses of the counts cut headlines.
+    assert plan.count("Generate explode") == 3
