@@ -170,3 +170,16 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_dir):
     split = quotes_stream_latest(spark, f"{tmp_dir}/in", store_dir=f"{tmp_dir}/a")
     whole = quotes_stream_latest(spark, sf0001, store_dir=f"{tmp_dir}/b")
     assert split.count() > 0 and sorted(split.collect()) == sorted(whole.collect())
+
+
+def test_stored_articles_are_rewritten_once_a_run(spark, sf0001, tmp_dir, monkeypatch):
+    """However many micro-batches the landed files make, the table is merged once, with the same rows."""
+    from tickerlens.plans import stages
+    from tickerlens.streaming import common
+
+    merges, merge = [], common.merge_partitions
+    monkeypatch.setattr(common, "merge_partitions", lambda *args: merges.append(args[1]) or merge(*args))
+    spark.read.parquet(f"{sf0001}/news_feed.parquet").repartition(4).write.parquet(f"{tmp_dir}/in/news_feed.parquet")
+    raw = feed_stream.news_feed_stream_ingest(spark, f"{tmp_dir}/in", f"{tmp_dir}/raw", files_per_trigger=1)
+    assert canonical(raw.collect()) == canonical(stages.news_raw(spark, sf0001, days=None).collect())
+    assert merges == [f"{tmp_dir}/raw"]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tickerlens.operators.steps import Steps
 from tickerlens.session import state_root
 
 log = logging.getLogger(__name__)
@@ -97,7 +98,7 @@ def merge_partitions(
     deleted keys and rewritten partitions.
     """
     state_root(spark)
-    upserts = upserts.checkpoint()
+    upserts = Steps(spark, "merges").keep(upserts)  # compressed, unlike a checkpoint
     n_up = upserts.count()
     gone = deletes.select(*keys).distinct().checkpoint() if deletes is not None else None
     n_del = gone.count() if gone is not None else 0
