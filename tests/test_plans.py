@@ -64,3 +64,8 @@ def test_phrase_counts_are_not_copied_into_later_weeks(spark, sf0001):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     # Only cutting headlines and shortening phrases makes rows of arrays, and both uses of the counts cut headlines.
     assert plan.count("Generate explode") == 3
+
+
+def test_texts_are_cut_into_words_once_for_both_word_lists(spark, sf0001):
+    plan = stages.news_sentiment(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1

@@ -51,39 +51,33 @@ def escape_literal(term: str) -> str:
     return "".join(out)
 
 
-def whole_word_pattern(terms: Iterable[str]) -> str | None:
-    """One regular expression matching any of ``terms`` as a whole word.
-
-    A match must be bounded on both sides by the text's end or a character that
-    is not a letter, digit or underscore. Longer terms are tried first. Returns
-    None for an empty term list.
-    """
-    unique = sorted({t for t in terms if t}, key=lambda t: (-len(t), t))
-    if not unique:
-        return None
-    alternatives = "|".join(escape_literal(t) for t in unique)
-    return f"(?<!{WORD_CHAR})(?:{alternatives})(?!{WORD_CHAR})"
+def words_of(text: Column) -> Column:
+    """All words of ``text`` in order: its longest runs of letters, digits and underscores."""
+    return F.regexp_extract_all(text, F.lit(f"{WORD_CHAR}++"), F.lit(0))
 
 
-def count_whole_words(text: Column, terms: Iterable[str]) -> Column:
+def count_whole_words(text: Column, terms: Iterable[str], words: Column | None = None) -> Column:
     """Number of whole-word occurrences of all terms in ``text`` (0 for no terms).
 
-    Occurrences of different terms may overlap and each counts. Single words can't
-    overlap, so up to WORDS_PER_PATTERN of them share a pattern. Other terms are counted
-    by the places where they begin, with empty matches. Two of them begin at the same
-    place only if one begins with the other, so the rest can share patterns as well.
+    Occurrences of different terms may overlap and each counts. Single words are looked up
+    among the words of the text, which ``words`` holds if the caller has them already. Other
+    terms are counted by the places where they begin, with empty matches. Two of them begin at
+    the same place only if one begins with the other, so the rest can share patterns.
     """
     unique = sorted({t for t in terms if t})
-    words = [t for t in unique if re.fullmatch(r"\w+", t)]
-    patterns = [whole_word_pattern(words[i : i + WORDS_PER_PATTERN]) for i in range(0, len(words), WORDS_PER_PATTERN)]
-    phrases = set(unique) - set(words)
+    single = [t for t in unique if re.fullmatch(r"\w+", t)]
+    phrases = set(unique) - set(single)
     layers: dict[int, list[str]] = {}  # by the number of other phrases that a phrase begins with
     for t in sorted(phrases):
         layers.setdefault(sum(t[:i] in phrases for i in range(1, len(t))), []).append(escape_literal(t))
+    patterns = []
     for layer in layers.values():
         parts = ["|".join(layer[i : i + WORDS_PER_PATTERN]) for i in range(0, len(layer), WORDS_PER_PATTERN)]
         patterns += [f"(?<!{WORD_CHAR})(?=(?:{part})(?!{WORD_CHAR}))" for part in parts]
     counts = [F.regexp_count(text, F.lit(p)) for p in patterns]
+    if single:
+        found = F.filter(words_of(text) if words is None else words, lambda word: word.isin(single))
+        counts.append(F.array_size(found))
     return functools.reduce(operator.add, counts, F.lit(0).cast("int"))
 
 

@@ -3,7 +3,7 @@
 A scorer turns a text Column into a struct of three class probabilities
 ``(positive, negative, neutral)``. Two backends exist:
 
-* ``LexiconScorer`` - counts whole-word lexicon hits with built-in regular
+* ``LexiconScorer`` - counts whole-word lexicon hits with built-in
   expressions, so scoring stays inside the JVM and whole-stage code generation.
 * ``ModelScorer``   - wraps a user-supplied model loader in an iterator pandas UDF;
   the model is loaded once per Python worker and fed Arrow batches.
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tickerlens.config import LEXICON_SCORER_NAME, parse_as_of
 from tickerlens.functions.rules import market_stance
-from tickerlens.functions.text import count_whole_words, sentiment_text
+from tickerlens.functions.text import count_whole_words, sentiment_text, words_of
 
 CLASS_SCORES = T.StructType(
     [
@@ -46,7 +46,7 @@ class LexiconScorer:
     weights are ``1 + 4p``, ``1 + 4n`` and ``2 + 4 * min(p, n)``, each divided by
     their sum. A term listed under both polarities counts for both.
 
-    The lexicon is a small fixed table and is compiled into regular expressions.
+    The lexicon is a small fixed table and becomes part of the expressions.
     """
 
     positive: tuple[str, ...]
@@ -60,19 +60,19 @@ class LexiconScorer:
         rows = terms.where(F.col("term") != "").collect()
         return cls(*(tuple(sorted({r.term for r in rows if r.polarity == p})) for p in ("positive", "negative")), name)
 
-    def hit_counts(self, text: Column) -> tuple[Column, Column]:
+    def hit_counts(self, text: Column, words: Column | None = None) -> tuple[Column, Column]:
         lowered = F.lower(text)
-        return count_whole_words(lowered, self.positive), count_whole_words(lowered, self.negative)
+        return count_whole_words(lowered, self.positive, words), count_whole_words(lowered, self.negative, words)
 
     def class_scores(self, text: Column) -> Column:
         p, n = self.hit_counts(text)
         return weights_to_scores(p, n)
 
     def score_frame(self, df: DataFrame, text_col: str) -> DataFrame:
-        """Add a ``_scores`` struct column; hit counts are computed once per row."""
-        p, n = self.hit_counts(F.col(text_col))
-        counted = df.withColumn("_p", p).withColumn("_n", n)
-        return counted.withColumn("_scores", weights_to_scores(F.col("_p"), F.col("_n"))).drop("_p", "_n")
+        """Add a ``_scores`` struct column; words are cut and hits are counted once per row."""
+        p, n = self.hit_counts(F.col(text_col), F.col("_words"))
+        counted = df.withColumn("_words", words_of(F.lower(text_col))).withColumns({"_p": p, "_n": n})
+        return counted.withColumn("_scores", weights_to_scores(F.col("_p"), F.col("_n"))).drop("_words", "_p", "_n")
 
 
 def weights_to_scores(p: Column, n: Column) -> Column:
