@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickerlens.plans import audits, history, holdings, reports, stages, stories
+from tickerlens.plans import audits, history, holdings, prices, reports, stages, stories
 
 
 def executed_plan(df) -> str:
@@ -69,3 +69,9 @@ def test_phrase_counts_are_not_copied_into_later_weeks(spark, sf0001):
 def test_texts_are_cut_into_words_once_for_both_word_lists(spark, sf0001):
     plan = stages.news_sentiment(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_accounts_are_dealt_out_before_their_days_are_added_up(spark, sf0001):
+    plan = prices.account_value_history(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(account_id" in line]
+    assert dealt and not any("Valuation_Date" in line for line in dealt)

@@ -73,14 +73,14 @@ def signal_outcome_backtest(
     return totals.where("total = 1 OR Snapshots > 0").select(name, *totals.columns[2:])
 
 
-def daily_prices(quotes: DataFrame, tickers: DataFrame, start, end) -> DataFrame:
-    """(Ticker, day, price) for every day from start to end: the latest price so far, null before the first."""
+def price_spans(quotes: DataFrame, tickers: DataFrame, start, end) -> DataFrame:
+    """(Ticker, day, until, price): the days from start to end in spans of one price, the latest so far; null before the first."""
     day = F.greatest("day", F.lit(start)).alias("day")
     known = quotes.where(F.col("day") <= F.lit(end)).select("Ticker", day, "quoted_at", "received_at", "quote_id", "price")
     known = known.unionByName(tickers.select("Ticker", F.lit(start).alias("day")), allowMissingColumns=True)
     known = last_per_key(known, ["Ticker", "day"], ["quoted_at", "received_at", "quote_id"], keep=["price"])
     until = F.lead(F.date_sub("day", 1), 1, end).over(Window.partitionBy("Ticker").orderBy("day"))
-    return known.withColumn("until", until).select("Ticker", F.explode(F.sequence("day", "until")).alias("day"), "price")
+    return known.select("Ticker", "day", until.alias("until"), "price")
 
 
 def account_value_history(
@@ -88,7 +88,8 @@ def account_value_history(
 ) -> DataFrame:
     """Every account's value and unrealised profit on each day, for the lots it holds now at that day's prices.
 
-    An account's lots of one ticker are added up before they meet the prices.
+    An account's lots of one ticker are added up before they meet the prices. Accounts are
+    dealt out before their days are listed, so a task adds up the days of its own accounts only.
     """
     lots = normalize_positions(read_table(spark, data_dir, "positions")).where("Ticker IS NOT NULL AND Current_Shares > 0")
     costed = F.when(F.isnotnull("Average_Cost"), F.col("Current_Shares"))
@@ -98,9 +99,13 @@ def account_value_history(
         F.sum(costed).alias("costed"),
         F.sum(costed * F.col("Average_Cost")).alias("cost"),
     )
-    days = daily_prices(priced_quotes(spark, data_dir), held.select("Ticker").distinct(), parse_date(start), parse_date(end))
+    spans = price_spans(priced_quotes(spark, data_dir), held.select("Ticker").distinct(), parse_date(start), parse_date(end))
+    # A given number keeps small partitions apart, which grow by the number of days afterwards.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    valued = held.join(spans, "Ticker").drop("Ticker").repartition(parts, "account_id")
+    valued = valued.withColumn("Valuation_Date", F.explode(F.sequence("day", "until")))
     has_price = F.isnotnull("price")
-    return held.join(days, "Ticker").groupBy("account_id", F.col("day").alias("Valuation_Date")).agg(
+    return valued.groupBy("account_id", "Valuation_Date").agg(
         F.sum(F.when(has_price, F.col("lots")).otherwise(0)).alias("Priced_Lots"),
         F.sum(F.when(has_price, 0).otherwise(F.col("lots"))).alias("Unpriced_Lots"),
         F.sum(F.col("shares") * F.col("price")).alias("Market_Value"),
