@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import canonical
+from tickerlens.operators import merge
 from tickerlens.plans import history
 from tickerlens.plans.stored import store_days
 from tickerlens.sources.responses import land_decoded
@@ -41,3 +43,10 @@ def test_land_decoded_writes_feed_and_quarantine(spark, sf0001, tmp_dir):
     usable = replies.count() - quarantine.count()
     assert landed.select("call_id").distinct().count() <= usable
     assert set(landed.columns) >= {"call_id", "Ticker", "Item_Pos", "id", "datetime", "headline"}
+
+
+def test_a_first_merge_stores_its_rows_only_once_before_the_table(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(merge.Steps, "keep", lambda *_: pytest.fail("the rows were stored once more"))
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "id long, part int")
+    assert merge.merge_partitions(spark, f"{tmp_dir}/table", rows, ["id"], "part", rows.select("id")) == {"upserted": 3, "deleted": 0, "partitions": 2}
+    assert sorted(map(tuple, merge.read_if_exists(spark, f"{tmp_dir}/table").collect())) == [(1, 0), (2, 1), (3, 1)]

@@ -41,12 +41,18 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def prepare_partitions(path: str, rows: DataFrame, values: list, partition_col: str) -> None:
-    """Write the new contents of the partitions ``values``; a stop before the end leaves the table as it was."""
+def prepare_partitions(path: str, rows: DataFrame, values: list | None, partition_col: str) -> dict[str, int]:
+    """Write the new contents of the partitions ``values``, by default of those that ``rows`` fall in.
+
+    A stop before the end leaves the table as it was. Returns the numbers of written rows and partitions.
+    """
     prepared, complete = _pending(path)
     rows.write.mode("overwrite").parquet(prepared)
+    counts = dict(rows.sparkSession.read.schema(rows.schema).parquet(prepared).groupBy(partition_col).count().collect())
+    values = list(counts) if values is None else values
     kind = rows.schema[partition_col].dataType.simpleString()
     rows.sparkSession.createDataFrame([(v,) for v in values], f"`{partition_col}` {kind}").write.mode("overwrite").parquet(complete)
+    return {"rows": sum(counts.values()), "partitions": len(values)}
 
 
 def replace_prepared(spark: SparkSession, path: str) -> None:
@@ -98,16 +104,17 @@ def merge_partitions(
     deleted keys and rewritten partitions.
     """
     state_root(spark)
+    if read_if_exists(spark, path) is None:
+        # Nothing is stored that the rows have to meet, so they are written only once before they go into the table.
+        written = prepare_partitions(path, upserts, None, partition_col)
+        replace_prepared(spark, path)
+        return {"upserted": written["rows"], "deleted": 0, "partitions": written["partitions"]}
+
     upserts = Steps(spark, "merges").keep(upserts)  # compressed, unlike a checkpoint
     n_up = upserts.count()
     gone = deletes.select(*keys).distinct().checkpoint() if deletes is not None else None
     n_del = gone.count() if gone is not None else 0
     stored = read_if_exists(spark, path)
-    if stored is None:
-        values = [r[0] for r in upserts.select(partition_col).distinct().collect()]
-        prepare_partitions(path, upserts, values, partition_col)
-        replace_prepared(spark, path)
-        return {"upserted": n_up, "deleted": 0, "partitions": len(values)}
 
     merged_keys = upserts.select(*keys)
     if gone is not None:
